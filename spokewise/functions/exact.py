@@ -33,7 +33,7 @@ def round_ratio(num: Column, den: Column, scale: int = 2, places: int = 0,
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     value = signed / F.lit(10 ** scale).cast("decimal(38,0)")
     out = out or f"decimal(10,{scale})"
-    return F.when(d != 0, value.cast(out))
+    return F.when(d != 0, value.try_cast(out))
 
 
 def percent(part: Column, whole: Column, scale: int = 2) -> Column:
