@@ -72,3 +72,10 @@ def hour_index(ts: Column | str) -> Column:
     t = col_of(ts)
     return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
             + F.hour(t))
+
+
+def ntz(moment) -> Column:
+    """A zone-free timestamp literal for a Python datetime (or a Column as is)."""
+    if isinstance(moment, Column):
+        return moment
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from spokewise.functions.exact import round_ratio
+from spokewise.functions.parsing import ntz
 from spokewise.operators.anomaly import FLAG_COLUMNS
 
 FACT_COLUMNS = [
@@ -78,8 +79,8 @@ def build_fact(validated: DataFrame, dim_riders: DataFrame, dim_bikes: DataFrame
     keyed = attach_keys(valid, dim_riders, dim_bikes, dim_stations)
     stamped = (trip_fields(keyed)
                .withColumn("revenue_bucket", revenue_bucket(F.col("price")))
-               .withColumn("_created_at", F.lit(now).cast("timestamp_ntz"))
-               .withColumn("_updated_at", F.lit(now).cast("timestamp_ntz")))
+               .withColumn("_created_at", ntz(now))
+               .withColumn("_updated_at", ntz(now)))
     return stamped.select(*FACT_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spokewise.functions.exact import percent, round_ratio
+from spokewise.functions.parsing import ntz
 
 
 def _count_if(c: Column) -> Column:
@@ -19,7 +20,7 @@ def _count_if(c: Column) -> Column:
 
 
 def _ts(now: datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz(now)
 
 
 # ------------------------------------------------------- anomaly by zone
@@ -168,7 +169,7 @@ def _is_false(c: Column) -> Column:
 
 def kpi_fleet_health(dim_bikes: DataFrame, today: datetime) -> DataFrame:
     """Checks and a maintenance label per current bike, with fleet totals."""
-    day = F.lit(today.date() if isinstance(today, datetime) else today).cast("date")
+    day = F.to_date(ntz(today))
     bikes = dim_bikes.where("is_current").select(
         "bike_id", "bike_type", "status", "battery_level", "odometer_km", "last_service_date",
         "is_ebike",

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from spokewise.entities import BIKES, RENTALS, RIDERS, STATIONS
-from spokewise.functions.parsing import (blank_to_null, parse_date, parse_timestamp,
+from spokewise.functions.parsing import (blank_to_null, ntz, parse_date, parse_timestamp,
                                          plain_decimal, plain_integer, yes_no)
 from spokewise.functions.text import title_case
 from spokewise.operators.dedupe import latest_rows
@@ -21,7 +21,7 @@ VALIDATION_LINEAGE = ["_loaded_at", "_validated_at", "_source_file", "_row_numbe
 
 
 def _ts(now: datetime | Column) -> Column:
-    return now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    return ntz(now)
 
 
 def _three_valued(inputs: list[Column], test: Column) -> Column:

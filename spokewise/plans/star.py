@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spokewise.entities import BIKES, RIDERS, STATIONS
+from spokewise.functions.parsing import ntz
 from spokewise.operators.curated import build_fact, keep_first_created
 from spokewise.operators.scd2 import load_events, scd2_apply
 from spokewise.operators.validate import (type_bikes, type_riders, type_stations,
@@ -111,7 +112,7 @@ def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
     val_riders = write_table(validate_riders(raw.riders, now), f"{root}/val_riders")
     val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now),
                               f"{root}/val_rentals")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     dims = []
     for entity, validated, dim in ((STATIONS, val_stations, star.dim_stations),
                                    (BIKES, val_bikes, star.dim_bikes),
