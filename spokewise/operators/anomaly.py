@@ -109,11 +109,12 @@ def with_device_reuse(df: DataFrame, hours: int = DEVICE_WINDOW_HOURS,
               .select("_dev", "_hour", F.min("_lo").over(w).alias("_lo"),
                       F.max("_hi").over(w).alias("_hi"))
               .where(F.col("_lo") < F.col("_hi"))
-              .select("_dev", "_hour").alias("sh"))
-    m = marked.alias("m")
-    hit = shared.where((F.col("sh._dev") == F.col(f"m.{device}").outer())
-                       & (F.col("sh._hour") == F.col("m._hour").outer())).exists()
-    return m.select("m.*", hit.alias("flag_device_reuse")).drop("_hour")
+              .select("_dev", F.col("_hour").alias("_shared_hour")))
+    # (device, hour) is unique in ``shared``, so the left join never repeats a rental.
+    joined = marked.join(shared, (marked[device] == shared["_dev"])
+                         & (marked["_hour"] == shared["_shared_hour"]), "left")
+    return (joined.withColumn("flag_device_reuse", F.col("_shared_hour").isNotNull())
+            .drop("_hour", "_dev", "_shared_hour"))
 
 
 def station_sites(stations_raw: DataFrame) -> DataFrame:

@@ -28,16 +28,16 @@ def load_order() -> list[Column]:
 
 
 def latest_rows(raw: DataFrame, key: str, per: Sequence[str] = (),
-                drop_blank: bool = True) -> DataFrame:
+                drop_blank: bool = True, then: Sequence[Column] = ()) -> DataFrame:
     """One row per trimmed ``key`` (and per ``per`` columns): the latest one.
 
     The key comes back trimmed; every other column is the chosen row's.
-    ``row_number() = 1`` plans as a WindowGroupLimit below the shuffle, so a
+    ``then`` breaks remaining ties. ``row_number() = 1`` plans as a WindowGroupLimit below the shuffle, so a
     key repeated across many loads is cut to one row per map task before it
     moves.
     """
     df = raw.where(present_key(key)) if drop_blank else raw.where(F.trim(F.col(key)).isNotNull())
     df = df.withColumn(key, F.trim(F.col(key)))
-    w = Window.partitionBy(key, *per).orderBy(*load_order())
+    w = Window.partitionBy(key, *per).orderBy(*load_order(), *then)
     return (df.withColumn("_pick", F.row_number().over(w))
               .where(F.col("_pick") == 1).drop("_pick"))
