@@ -2,9 +2,9 @@
 
 Every rule reads the typed rental columns of ``type_rentals`` (signed
 distance before the absolute value) and yields a never-NULL boolean.
-Lookups against bikes and stations are EXISTS subqueries, planned as
-existence joins: one boolean per rental, no fan-out, and a broadcast of the
-small side whenever adaptive execution measures it small.
+Lookups against bikes and stations are left joins to sides that hold one
+row per join key, so no rental is ever repeated; adaptive execution
+broadcasts those sides whenever it measures them small.
 """
 
 from __future__ import annotations
@@ -51,14 +51,19 @@ def bike_lookup(rentals: DataFrame, bikes_raw: DataFrame, prefix: str = "") -> D
 
 def with_match_flags(df: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:
     """has_matching_bike / has_matching_station: the trimmed id occurs in the
-    raw table (any version); the end station is not checked."""
-    r = df.alias("r")
-    bikes = bikes_raw.select(F.trim("bike_id").alias("k")).alias("b")
-    stations = stations_raw.select(F.trim("station_id").alias("k")).alias("s")
-    has_bike = bikes.where(F.col("b.k") == F.col("r.bike_id").outer()).exists()
-    has_station = stations.where(F.col("s.k") == F.col("r.start_station_id").outer()).exists()
-    return r.select("r.*", has_bike.alias("has_matching_bike"),
-                    has_station.alias("has_matching_station"))
+    raw table (any version); the end station is not checked.
+
+    Each side is reduced to its distinct ids first, so the left joins never
+    repeat a rental; adaptive execution broadcasts them when small.
+    """
+    bikes = bikes_raw.select(F.trim("bike_id").alias("_mb")).where(F.col("_mb").isNotNull()).distinct()
+    stations = stations_raw.select(F.trim("station_id").alias("_ms")) \
+        .where(F.col("_ms").isNotNull()).distinct()
+    out = (df.join(bikes, df["bike_id"] == bikes["_mb"], "left")
+             .join(stations, df["start_station_id"] == stations["_ms"], "left"))
+    return (out.withColumn("has_matching_bike", F.col("_mb").isNotNull())
+               .withColumn("has_matching_station", F.col("_ms").isNotNull())
+               .drop("_mb", "_ms"))
 
 
 # --------------------------------------------------------------- rules
@@ -129,36 +134,45 @@ def _cell(c: Column, degrees: str) -> Column:
     return F.floor(c / F.lit(degrees).cast("decimal(10,3)"))
 
 
+def site_cells(stations_raw: DataFrame, degrees: str = GEOFENCE_DEGREES) -> DataFrame:
+    """Grid cells of side ``degrees`` with the sites that can be near a point in them.
+
+    Each site is copied into its own and the eight neighbouring cells, then
+    gathered into one array per cell. A cell is a few hundred metres wide, so
+    its array holds the handful of stations around it, whatever the fleet size.
+    """
+    step = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    copies = (station_sites(stations_raw)
+              .withColumn("_di", F.explode(step)).withColumn("_dj", F.explode(step))
+              .select((_cell(F.col("lat"), degrees) + F.col("_di")).alias("_cy"),
+                      (_cell(F.col("lon"), degrees) + F.col("_dj")).alias("_cx"),
+                      F.struct("lat", "lon").alias("site")))
+    return copies.groupBy("_cy", "_cx").agg(F.collect_list("site").alias("_sites"))
+
+
 def with_outside_geofence(df: DataFrame, stations_raw: DataFrame,
                           degrees: str = GEOFENCE_DEGREES, gps: str = "start_gps") -> DataFrame:
     """flag_outside_geofence: no station strictly within ``degrees`` on both axes.
 
-    A two-dimensional range test becomes an equi-join: each site is copied
-    into its own and the eight neighbouring grid cells of side ``degrees``,
-    the point is matched on its cell, and the exact strict test runs only
-    on those candidates. Unparseable GPS text is flagged; NULL or empty is not.
+    A two-dimensional range test becomes an equi-join: the point is joined to
+    its grid cell (one row per cell, so no rental is repeated) and the exact
+    strict test runs only over that cell's candidate sites. Unparseable GPS
+    text is flagged; NULL or empty is not.
     """
-    sites = station_sites(stations_raw)
-    step = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    cells = (sites
-             .withColumn("_di", F.explode(step)).withColumn("_dj", F.explode(step))
-             .select((_cell(F.col("lat"), degrees) + F.col("_di")).alias("cy"),
-                     (_cell(F.col("lon"), degrees) + F.col("_dj")).alias("cx"),
-                     "lat", "lon")
-             .alias("site"))
+    cells = site_cells(stations_raw, degrees)
     lat, lon = gps_pair_strict(F.col(gps))
     p = (df.withColumn("_plat", lat).withColumn("_plon", lon)
          .withColumn("_pcy", _cell(F.col("_plat"), degrees))
-         .withColumn("_pcx", _cell(F.col("_plon"), degrees)).alias("p"))
+         .withColumn("_pcx", _cell(F.col("_plon"), degrees)))
+    joined = p.join(cells, (p["_pcy"] == cells["_cy"]) & (p["_pcx"] == cells["_cx"]), "left")
     box = F.lit(degrees).cast("decimal(10,3)")
-    near = cells.where(
-        (F.col("site.cy") == F.col("p._pcy").outer())
-        & (F.col("site.cx") == F.col("p._pcx").outer())
-        & (F.abs(F.col("site.lat") - F.col("p._plat").outer()) < box)
-        & (F.abs(F.col("site.lon") - F.col("p._plon").outer()) < box)).exists()
-    g = F.col(f"p.{gps}")
-    flag = g.isNotNull() & (g != "") & ~near
-    return p.select("p.*", _false_if_null(flag).alias("flag_outside_geofence")).drop("_plat", "_plon", "_pcy", "_pcx")
+    near = F.exists(F.coalesce(F.col("_sites"), F.array()),
+                    lambda s: (F.abs(s["lat"] - F.col("_plat")) < box)
+                    & (F.abs(s["lon"] - F.col("_plon")) < box))
+    g = F.col(gps)
+    flag = g.isNotNull() & (g != "") & ~F.coalesce(near, F.lit(False))
+    return (joined.withColumn("flag_outside_geofence", _false_if_null(flag))
+            .drop("_plat", "_plon", "_pcy", "_pcx", "_cy", "_cx", "_sites"))
 
 
 # --------------------------------------------------------------- score

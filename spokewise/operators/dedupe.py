@@ -32,12 +32,17 @@ def latest_rows(raw: DataFrame, key: str, per: Sequence[str] = (),
     """One row per trimmed ``key`` (and per ``per`` columns): the latest one.
 
     The key comes back trimmed; every other column is the chosen row's.
-    ``then`` breaks remaining ties. ``row_number() = 1`` plans as a WindowGroupLimit below the shuffle, so a
+    ``then`` breaks remaining ties, then the other columns' values do. ``row_number() = 1`` plans as a WindowGroupLimit below the shuffle, so a
     key repeated across many loads is cut to one row per map task before it
     moves.
     """
     df = raw.where(present_key(key)) if drop_blank else raw.where(F.trim(F.col(key)).isNotNull())
     df = df.withColumn(key, F.trim(F.col(key)))
-    w = Window.partitionBy(key, *per).orderBy(*load_order(), *then)
+    # Rows that tie on lineage but differ elsewhere: pick by their values, so
+    # every run keeps the same row.
+    skip = {key, *per, "_loaded_at", "_source_file", "_row_number"}
+    rest = [F.col(c).desc_nulls_last() for c in df.columns
+            if c not in skip and not c.startswith("_src")]
+    w = Window.partitionBy(key, *per).orderBy(*load_order(), *then, *rest)
     return (df.withColumn("_pick", F.row_number().over(w))
               .where(F.col("_pick") == 1).drop("_pick"))

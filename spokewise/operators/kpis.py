@@ -124,10 +124,9 @@ def kpi_rider_engagement(fact: DataFrame, dim_riders: DataFrame, now: datetime,
     crossed with per-plan window figures."""
     window = recent_window(fact, now, days)
     registered = dim_riders.where("is_current").select("user_id", "region")
-    renters = window.select(F.col("user_id").alias("_uid")).where(F.col("_uid").isNotNull())
-    reg = registered.alias("g")
-    active = renters.where(F.col("_uid") == F.col("g.user_id").outer()).exists()
-    flagged = reg.select("g.user_id", "g.region", active.alias("_active"))
+    renters = window.select(F.col("user_id").alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
+    flagged = (registered.join(renters, registered["user_id"] == renters["_uid"], "left")
+               .select("user_id", "region", F.col("_uid").isNotNull().alias("_active")))
     per_region = flagged.groupBy("region").agg(
         F.count(F.lit(1)).cast("bigint").alias("region_total"),
         F.count_if("_active").cast("bigint").alias("region_active"))

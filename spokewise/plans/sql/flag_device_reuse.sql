@@ -8,7 +8,8 @@ WITH latest AS (
   FROM (SELECT *, row_number() OVER (
           PARTITION BY trim(rental_id)
           ORDER BY _loaded_at DESC, (_source_file LIKE '%/incremental/%') DESC,
-                   _source_file DESC, _row_number DESC) AS rn
+                   _source_file DESC, _row_number DESC,
+                   user_id DESC NULLS LAST, bike_id DESC NULLS LAST, start_station_id DESC NULLS LAST, end_station_id DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC NULLS LAST, duration_sec DESC NULLS LAST, distance_km DESC NULLS LAST, price DESC NULLS LAST, plan_type DESC NULLS LAST, channel DESC NULLS LAST, device_info DESC NULLS LAST, start_gps DESC NULLS LAST, end_gps DESC NULLS LAST, is_flagged DESC NULLS LAST) AS rn
         FROM rentals WHERE rental_id IS NOT NULL AND trim(rental_id) <> '') WHERE rn = 1
 ), hours AS (
   SELECT *, CAST(epoch(date_trunc('hour', ts)) / 3600 AS BIGINT) AS h FROM latest
