@@ -64,13 +64,15 @@ def _differs(current: Column, event: Column, tracked: Sequence[str], null_safe:
 
 
 def scd2_apply(events: DataFrame, entity: Entity, state: DataFrame | None = None,
-               null_safe: bool = False) -> DataFrame:
+               null_safe: bool = False, top: DataFrame | None = None) -> DataFrame:
     """Fold validated events into the dimension; returns every version.
 
     ``events`` has the validated columns, ``is_valid_record`` and
     ``_event_at`` (the run's clock). ``state`` is the dimension so far
     (None when building from empty). Versions of keys the events do not
-    touch pass through unchanged.
+    touch pass through unchanged. ``top`` is a one-row frame holding the
+    largest surrogate key issued so far, when ``state`` is only part of the
+    dimension.
     """
     key, tracked = entity.key, list(entity.tracked)
     attrs = DIM_ATTRIBUTES[entity.name]
@@ -129,7 +131,8 @@ def scd2_apply(events: DataFrame, entity: Entity, state: DataFrame | None = None
         F.col("_created_at"),
         F.when(closing, F.col("_closed_at")).otherwise(F.col("_updated_at")).alias("_updated_at"),
         F.col("_source_file"))
-    top = state.agg(F.coalesce(F.max(entity.surrogate), F.lit(0)).cast("bigint").alias("_top"))
+    top = (top if top is not None else state.agg(F.max(entity.surrogate).alias(entity.surrogate)))
+    top = top.select(F.coalesce(F.col(entity.surrogate), F.lit(0)).cast("bigint").alias("_top"))
     keyed = assign_keys(new_versions.crossJoin(top), entity.surrogate, F.col("_top"),
                         ["valid_from", key]).drop("_top")
     return kept.unionByName(keyed.select(*dim_columns(entity)))

@@ -230,12 +230,23 @@ VALIDATED_RENTAL_COLUMNS = [
 
 
 def validate_rentals(raw: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame,
-                     now: datetime | Column) -> DataFrame:
+                     now: datetime | Column, stage: str | None = None) -> DataFrame:
     """One validated row per trimmed rental_id with match flags, the six
-    anomaly flags and the risk score; invalid rentals are scored too."""
+    anomaly flags and the risk score; invalid rentals are scored too.
+
+    The deduplicated, typed rentals are materialised once (as Parquet under
+    ``stage``, else as a checkpoint in the shared folder) because the device
+    rule aggregates over them and joins back: without it the raw scan and the
+    dedupe shuffle of the largest table would run twice.
+    """
     from spokewise.operators.anomaly import score_rentals, with_match_flags
 
     typed = type_rentals(latest_rows(raw, RENTALS.key))
     checked = rental_validity(typed, now)
+    if stage:
+        checked.write.mode("overwrite").parquet(stage)
+        checked = raw.sparkSession.read.parquet(stage)
+    else:
+        checked = checked.checkpoint(eager=True)
     matched = with_match_flags(checked, bikes_raw, stations_raw)
     return score_rentals(matched, bikes_raw, stations_raw).select(*VALIDATED_RENTAL_COLUMNS)

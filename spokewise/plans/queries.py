@@ -88,7 +88,8 @@ def flag_outside_geofence(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder)
-    scored = score_rentals(_workset(spark, folder), raw.bikes, raw.stations)
+    work = _workset(spark, folder).checkpoint(eager=True)   # read by the device rule twice
+    scored = score_rentals(work, raw.bikes, raw.stations)
     return scored.select("rental_id", "anomaly_score", "is_high_risk")
 
 

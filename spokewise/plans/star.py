@@ -88,7 +88,8 @@ def build_star(raw: RawTables, now: datetime, root: str) -> Star:
     val_stations = write_table(validate_stations(raw.stations, now), f"{root}/val_stations")
     val_bikes = write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes")
     val_riders = write_table(validate_riders(raw.riders, now), f"{root}/val_riders")
-    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now),
+    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
+                                               stage=f"{root}/_typed_rentals"),
                               f"{root}/val_rentals")
     dim_stations, dim_bikes, dim_riders = build_dimensions(raw)
     dim_stations = write_table(dim_stations, f"{root}/dim_stations")
@@ -110,7 +111,8 @@ def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
     val_stations = write_table(validate_stations(raw.stations, now), f"{root}/val_stations")
     val_bikes = write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes")
     val_riders = write_table(validate_riders(raw.riders, now), f"{root}/val_riders")
-    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now),
+    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
+                                               stage=f"{root}/_typed_rentals"),
                               f"{root}/val_rentals")
     stamp = ntz(now)
     dims = []

@@ -53,9 +53,22 @@ class ChangeLogTable:
                   .where(F.col("_pick") == 1))
         return latest.where(~F.col("_deleted")).select(*self.schema.names)
 
+    def max_of(self, column: str) -> DataFrame:
+        """One-row maximum of ``column`` over every image ever written."""
+        return self._log().agg(F.max(column).alias(column))
+
+    def written(self, batch_id: int) -> DataFrame:
+        """The live rows batch ``batch_id`` wrote (a scan of its partition)."""
+        part = f"{self.path}/batch={batch_id}"
+        if not path_exists(self.spark, part):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(T.StructType(list(self.log_schema.fields)[:-1])).parquet(part)
+        return df.where(~F.col("_deleted")).select(*self.schema.names)
+
     def write_batch(self, batch_id: int, changed: DataFrame,
-                    deleted_keys: DataFrame | None = None) -> None:
-        """Write one batch's changed rows (and tombstones) as partition ``batch_id``."""
+                    deleted_keys: DataFrame | None = None) -> DataFrame:
+        """Write one batch's changed rows (and tombstones) as partition
+        ``batch_id``; returns a scan of the rows written."""
         rows = changed.select(*self.schema.names).withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             blanks = [F.col(c) if c in self.keys else F.lit(None).cast(f.dataType).alias(c)
@@ -65,3 +78,4 @@ class ChangeLogTable:
         (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
+        return self.written(batch_id)
