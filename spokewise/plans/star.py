@@ -69,9 +69,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """The fact, partitioned by start date so date filters prune files."""
+    """The fact, partitioned by start date so date filters prune files.
+
+    A rebalance on the date lets adaptive execution split a busy day over
+    several tasks and merge quiet ones, instead of one task per day.
+    """
     dated = fact.withColumn("start_date", F.to_date("start_time"))
-    out = write_table(dated.repartition("start_date"), path, ["start_date"])
+    out = write_table(dated.hint("rebalance", "start_date"), path, ["start_date"])
     return out.drop("start_date")
 
 

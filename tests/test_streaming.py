@@ -68,3 +68,22 @@ def test_rental_stream_rescores_older_rentals(spark, scratch):
     jobs.run_stream(stream, handle, f"{scratch}/_checkpoint")
     batch = validate_rentals(raw, bikes, stations, NOW)
     assert same(table.current(), batch, [c for c in batch.columns if c not in OPEN])
+
+
+def test_landing_folder_stream_loads_new_files_once(spark, scratch):
+    import os
+    from spokewise.plans.stream_reports import load_stream
+    folder = data_dir("sf0.001")
+    land = f"{scratch}/landing"
+    os.makedirs(f"{land}/rentals/incremental")
+    # Made-up drops arriving in two rounds.
+    with open(f"{land}/rentals/incremental/a.csv", "w") as fh:
+        fh.write("rental_id,user_id\nRX1,U1\nRX2,U2\n")
+    store, report = load_stream(spark, folder, root=f"{scratch}/job", landing_folder=land)
+    with open(f"{land}/rentals/incremental/b.ndjson", "w") as fh:
+        fh.write('{"rental_id":"RX3"}\n')
+    store, report = load_stream(spark, folder, root=f"{scratch}/job", landing_folder=land)
+    got = {r["path"]: r["rows_loaded"] for r in report.current().collect()}
+    assert got == {"rentals/incremental/a.csv": 2, "rentals/incremental/b.ndjson": 1}
+    added = store.table("rentals").where("rental_id like 'RX%'").count()
+    assert added == 3
