@@ -304,6 +304,17 @@ def approx_active_riders(fact: DataFrame, dim_riders: DataFrame, now: datetime,
     return out
 
 
+# ------------------------------------------------------------- previews
+
+def preview(df: DataFrame, order: list[Column], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a report in a fixed order, for a quick look.
+
+    Spark plans ``orderBy().limit()`` as a top-k: each task keeps its best
+    ``n`` rows and only those are merged, never a full sort.
+    """
+    return df.orderBy(*order).limit(n)
+
+
 # ----------------------------------------------------- counts and checks
 
 def row_counts(tables: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:

@@ -4,7 +4,6 @@ import random
 from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from spokewise.entities import RENTALS
 from spokewise.operators.anomaly import with_device_reuse, with_outside_geofence
