@@ -136,6 +136,11 @@ def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
 _BUILT: dict[tuple, Star] = {}
 
 
+def built_star(spark: SparkSession, folder: str, now: datetime) -> Star | None:
+    """The star already built in this session for ``folder``, if any."""
+    return _BUILT.get((id(spark), folder.rstrip("/"), now))
+
+
 def star_for(spark: SparkSession, folder: str, now: datetime) -> Star:
     """The star built from the raw tables in ``folder`` as of ``now``.
 
