@@ -23,6 +23,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is missing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -40,11 +50,30 @@ class ChangeLogTable:
         self.log_schema = T.StructType(list(schema.fields) + [
             T.StructField("_deleted", T.BooleanType()), T.StructField("batch", T.LongType())])
 
+    def _base_batch(self, before: int | None) -> int | None:
+        """The newest compacted snapshot usable for readers below ``before``."""
+        done = [int(n.split("=", 1)[1]) for n in list_names(self.spark, f"{self.path}_base")
+                if n.startswith("through=")
+                and path_exists(self.spark, f"{self.path}_base/{n}/_SUCCESS")]
+        usable = [b for b in done if before is None or b < before]
+        return max(usable) if usable else None
+
     def _log(self, before: int | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.log_schema)
-        log = self.spark.read.schema(self.log_schema).parquet(self.path)
-        return log if before is None else log.where(F.col("batch") < before)
+        base_at = self._base_batch(before)
+        if path_exists(self.spark, self.path):
+            log = self.spark.read.schema(self.log_schema).parquet(self.path)
+            if before is not None:
+                log = log.where(F.col("batch") < before)
+            if base_at is not None:
+                log = log.where(F.col("batch") > base_at)
+        else:
+            log = self.spark.createDataFrame([], self.log_schema)
+        if base_at is not None:
+            base = (self.spark.read.schema(self.schema).parquet(f"{self.path}_base/through={base_at}")
+                    .withColumn("_deleted", F.lit(False))
+                    .withColumn("batch", F.lit(base_at).cast("bigint")))
+            log = base.unionByName(log)
+        return log
 
     def current(self, before: int | None = None) -> DataFrame:
         """Newest image per key over the batches below ``before`` (all if None)."""
@@ -53,6 +82,16 @@ class ChangeLogTable:
                   .where(F.col("_pick") == 1))
         return latest.where(~F.col("_deleted")).select(*self.schema.names)
 
+    def compact(self, through: int) -> None:
+        """Snapshot the live rows of batches up to ``through`` as the new base.
+
+        Readers then scan that snapshot plus later batch partitions only, so
+        reads stop growing with the number of micro-batches. Older
+        partitions stay where they are and are no longer read.
+        """
+        snapshot = self.current(before=through + 1)
+        snapshot.write.mode("overwrite").parquet(f"{self.path}_base/through={through}")
+
     def max_of(self, column: str) -> DataFrame:
         """One-row maximum of ``column`` over every image ever written."""
         return self._log().agg(F.max(column).alias(column))

@@ -87,3 +87,18 @@ def test_landing_folder_stream_loads_new_files_once(spark, scratch):
     assert got == {"rentals/incremental/a.csv": 2, "rentals/incremental/b.ndjson": 1}
     added = store.table("rentals").where("rental_id like 'RX%'").count()
     assert added == 3
+
+
+def test_change_log_compaction_keeps_tombstones(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = ChangeLogTable(spark, f"{scratch}/log", schema, ["k"])
+    log.write_batch(0, spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], schema))
+    log.write_batch(1, spark.createDataFrame([("a", 2)], schema),
+                    deleted_keys=spark.createDataFrame([("b",)], "k string"))
+    before = sorted(tuple(r) for r in log.current().collect())
+    log.compact(1)
+    assert sorted(tuple(r) for r in log.current().collect()) == before == [("a", 2), ("c", 1)]
+    log.write_batch(2, spark.createDataFrame([("c", 3), ("b", 9)], schema))
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 9), ("c", 3)]
+    assert sorted(tuple(r) for r in log.current(before=2).collect()) == [("a", 2), ("c", 1)]
