@@ -46,7 +46,38 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def gps_distance_km(start: Column | str, end: Column | str) -> Column:
-    """Distance between two GPS texts; NULL unless both read as two numbers."""
+    """Distance between two GPS texts; NULL unless both read as two numbers.
+
+    As one expression the coordinate parsing repeats inside the formula;
+    ``with_gps_distance`` parses once per row and is the faster form.
+    """
     ok1, lat1, lon1 = gps_pair_loose(start)
     ok2, lat2, lon2 = gps_pair_loose(end)
     return F.when(ok1 & ok2, haversine_km(lat1, lon1, lat2, lon2))
+
+
+def with_gps_distance(df, start: str, end: str, out: str = "gps_distance_km"):
+    """``df`` plus the distance between two GPS text columns.
+
+    The texts are split once, each part's leading number is extracted once,
+    and only then converted and fed to the formula, each step in its own
+    projection, so nothing is parsed twice per row.
+    """
+    from spokewise.functions.parsing import LEADING_NUMBER
+
+    split = df.select("*", *[F.split(F.trim(F.col(c)), ",").alias(f"_{n}p")
+                             for n, c in (("s", start), ("e", end))])
+    texts = split.select("*", *[
+        F.regexp_extract(F.trim(F.get(F.col(f"_{n}p"), i)), LEADING_NUMBER, 1).alias(f"_{n}{i}")
+        for n in "se" for i in (0, 1)])
+    nums = texts.select("*", *[F.when(F.col(f"_{n}{i}") != "", F.col(f"_{n}{i}").try_cast("double"))
+                               .alias(f"_{n}{i}d") for n in "se" for i in (0, 1)])
+    ok = None
+    for n, c in (("s", start), ("e", end)):
+        term = ((F.trim(F.col(c)) != "") & (F.size(F.col(f"_{n}p")) == 2)
+                & F.col(f"_{n}0d").isNotNull() & F.col(f"_{n}1d").isNotNull())
+        ok = term if ok is None else ok & term
+    dist = F.when(F.coalesce(ok, F.lit(False)),
+                  haversine_km(F.col("_s0d"), F.col("_s1d"), F.col("_e0d"), F.col("_e1d")))
+    helpers = [f"_{n}{x}" for n in "se" for x in ("p", "0", "1", "0d", "1d")]
+    return nums.withColumn(out, dist).drop(*helpers)

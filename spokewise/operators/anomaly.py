@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spokewise.entities import BIKES
-from spokewise.functions.geo import gps_distance_km, gps_pair_strict
+from spokewise.functions.geo import gps_pair_strict, with_gps_distance
 from spokewise.functions.parsing import hour_index, plain_decimal
 from spokewise.operators.dedupe import latest_rows
 
@@ -187,12 +187,12 @@ def anomaly_score(flags: list[str] | None = None) -> Column:
 
 def score_rentals(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:
     """All six flags, anomaly_score (0–6) and is_high_risk (score ≥ 2)."""
-    with_bike = bike_lookup(typed, bikes_raw, prefix="_bike_")
+    with_bike = with_gps_distance(bike_lookup(typed, bikes_raw, prefix="_bike_"),
+                                  "start_gps", "end_gps", "_gps_km")
     flagged = with_bike.select(
         *typed.columns,
         short_trip(F.col("duration_sec")).alias("flag_ultra_short_trip"),
-        gps_mismatch(gps_distance_km("start_gps", "end_gps"),
-                     F.col("_distance_signed")).alias("flag_gps_mismatch"),
+        gps_mismatch(F.col("_gps_km"), F.col("_distance_signed")).alias("flag_gps_mismatch"),
         zero_battery_ebike(F.col("_bike_bike_type"), F.col("_bike_battery_level")).alias("flag_zero_battery_ebike"),
         unrealistic_speed(F.col("_distance_signed"), F.col("duration_sec")).alias("flag_unrealistic_speed"))
     flagged = with_device_reuse(flagged)

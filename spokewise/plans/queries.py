@@ -26,7 +26,7 @@ from spokewise.operators.scd2 import change_detect, load_events, scd2_apply
 from spokewise.operators.validate import (rider_error_list as rider_errors, standardize_riders
                                           as standardize, type_rentals, type_stations,
                                           validate_stations as validated_stations)
-from spokewise.functions.geo import gps_distance_km
+from spokewise.functions.geo import with_gps_distance
 from spokewise.functions.parsing import ntz
 from spokewise.plans.star import (Star, built_star, read_raw, read_table, rerun_star, star_for,
                                   write_table)
@@ -68,9 +68,9 @@ def flag_ultra_short_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_gps_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    w = _workset(spark, folder)
-    return w.select("rental_id", gps_mismatch(gps_distance_km("start_gps", "end_gps"),
-                                              F.col("_distance_signed")).alias("flag_gps_mismatch"))
+    w = with_gps_distance(_workset(spark, folder), "start_gps", "end_gps", "_gps_km")
+    return w.select("rental_id", gps_mismatch(F.col("_gps_km"), F.col("_distance_signed"))
+                    .alias("flag_gps_mismatch"))
 
 
 def flag_zero_battery_ebike(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +111,9 @@ def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_gps_distance(spark: SparkSession, folder: str) -> DataFrame:
-    w = _workset(spark, folder)
-    return w.select("rental_id", gps_distance_km("start_gps", "end_gps").alias("gps_distance_km"))
+    w = with_gps_distance(_workset(spark, folder).select("rental_id", "start_gps", "end_gps"),
+                          "start_gps", "end_gps")
+    return w.select("rental_id", "gps_distance_km")
 
 
 def latest_bike_lookup(spark: SparkSession, folder: str) -> DataFrame:
