@@ -76,7 +76,7 @@ def test_landing_folder_stream_loads_new_files_once(spark, scratch):
     folder = data_dir("sf0.001")
     land = f"{scratch}/landing"
     os.makedirs(f"{land}/rentals/incremental")
-    # Made-up drops arriving in two rounds.
+    # Made-up drops arriving at two different times.
     with open(f"{land}/rentals/incremental/a.csv", "w") as fh:
         fh.write("rental_id,user_id\nRX1,U1\nRX2,U2\n")
     store, report = load_stream(spark, folder, root=f"{scratch}/job", landing_folder=land)
