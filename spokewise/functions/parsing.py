@@ -50,11 +50,15 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Zone-free wall-clock time; a trailing offset is dropped, not applied."""
+    """Zone-free wall-clock time; a trailing offset is dropped, not applied.
+
+    One regex pass extracts the time of day (with fraction) of a matching
+    text, empty otherwise; the date is then the text's first ten characters.
+    """
     s = F.trim(col_of(c))
-    text = F.concat_ws(" ", F.regexp_extract(s, TIMESTAMP_TEXT, 1),
-                       F.regexp_extract(s, TIMESTAMP_TEXT, 2))
-    return F.when(s.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    time_of_day = F.regexp_extract(s, TIMESTAMP_TEXT, 2)
+    text = F.concat(F.substring(s, 1, 10), F.lit(" "), time_of_day)
+    return F.when(time_of_day != "", text.try_cast("timestamp_ntz"))
 
 
 def yes_no(c: Column | str) -> Column:
