@@ -8,6 +8,7 @@ scans with pushed-down filters.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from datetime import datetime
 
@@ -88,21 +89,36 @@ def build_dimensions(raw: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def build_star(raw: RawTables, now: datetime, root: str) -> Star:
-    """Run the whole batch flow, writing every table under ``root``."""
-    val_stations = write_table(validate_stations(raw.stations, now), f"{root}/val_stations")
-    val_bikes = write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes")
-    val_riders = write_table(validate_riders(raw.riders, now), f"{root}/val_riders")
-    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
-                                               stage=f"{root}/_typed_rentals"),
-                              f"{root}/val_rentals")
+    """Run the whole batch flow, writing every table under ``root``.
+
+    The four validated tables and the three dimensions do not depend on one
+    another, so their jobs are submitted together and share the cluster;
+    the fact follows once its inputs are written.
+    """
     dim_stations, dim_bikes, dim_riders = build_dimensions(raw)
-    dim_stations = write_table(dim_stations, f"{root}/dim_stations")
-    dim_bikes = write_table(dim_bikes, f"{root}/dim_bikes")
-    dim_riders = write_table(dim_riders, f"{root}/dim_riders")
-    fact = write_fact(build_fact(val_rentals, dim_riders, dim_bikes, dim_stations, now),
-                      f"{root}/fact_rentals")
-    return Star(val_stations, val_bikes, val_riders, val_rentals,
-                dim_stations, dim_bikes, dim_riders, fact)
+    work = {
+        "val_stations": lambda: write_table(validate_stations(raw.stations, now), f"{root}/val_stations"),
+        "val_bikes": lambda: write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes"),
+        "val_riders": lambda: write_table(validate_riders(raw.riders, now), f"{root}/val_riders"),
+        "val_rentals": lambda: write_table(
+            validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
+                             stage=f"{root}/_typed_rentals"), f"{root}/val_rentals"),
+        "dim_stations": lambda: write_table(dim_stations, f"{root}/dim_stations"),
+        "dim_bikes": lambda: write_table(dim_bikes, f"{root}/dim_bikes"),
+        "dim_riders": lambda: write_table(dim_riders, f"{root}/dim_riders"),
+    }
+    done = run_together(work)
+    fact = write_fact(build_fact(done["val_rentals"], done["dim_riders"], done["dim_bikes"],
+                                 done["dim_stations"], now), f"{root}/fact_rentals")
+    return Star(done["val_stations"], done["val_bikes"], done["val_riders"], done["val_rentals"],
+                done["dim_stations"], done["dim_bikes"], done["dim_riders"], fact)
+
+
+def run_together(work: dict, threads: int = 8) -> dict:
+    """Run independent writes as concurrent Spark jobs; returns their results."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
@@ -112,12 +128,15 @@ def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
     the existing history (no change opens no version); the fact is rebuilt
     and keeps each rental's first ``_created_at``.
     """
-    val_stations = write_table(validate_stations(raw.stations, now), f"{root}/val_stations")
-    val_bikes = write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes")
-    val_riders = write_table(validate_riders(raw.riders, now), f"{root}/val_riders")
-    val_rentals = write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
-                                               stage=f"{root}/_typed_rentals"),
-                              f"{root}/val_rentals")
+    done = run_together({
+        "stations": lambda: write_table(validate_stations(raw.stations, now), f"{root}/val_stations"),
+        "bikes": lambda: write_table(validate_bikes(raw.bikes, now), f"{root}/val_bikes"),
+        "riders": lambda: write_table(validate_riders(raw.riders, now), f"{root}/val_riders"),
+        "rentals": lambda: write_table(validate_rentals(raw.rentals, raw.bikes, raw.stations, now,
+                                                        stage=f"{root}/_typed_rentals"),
+                                       f"{root}/val_rentals")})
+    val_stations, val_bikes, val_riders, val_rentals = (
+        done["stations"], done["bikes"], done["riders"], done["rentals"])
     stamp = ntz(now)
     dims = []
     for entity, validated, dim in ((STATIONS, val_stations, star.dim_stations),
