@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from spokewise.llm.decontamination import find_leaks
+from spokewise.llm.overlap_join import overlap_groups
 from spokewise.llm.packing import pack, token_pieces
+from spokewise.llm.quality import score_quality
 from spokewise.llm.token_counts import count_tokens
 from spokewise.llm.token_store import read_tokens, with_checksum, write_tokens
+from spokewise.llm.toxicity import score_toxicity
 from spokewise.session import new_work_dir
 
 
@@ -49,3 +53,30 @@ def pack_documents(documents: DataFrame, capacity: int = 2048) -> DataFrame:
     path = new_work_dir(spark, "pieces")
     pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
     return pack(spark.read.parquet(path), capacity)
+
+
+def overlap_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word runs."""
+    return overlap_groups(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def fold(folds: int) -> Column:
+    """Fold of a document: the CRC-32 of its id as text, modulo `folds`."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out third."""
+    scored = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), allowed=fold(3) != 1)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out quarter."""
+    scored = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), allowed=fold(4) != 2)
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited copies included."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

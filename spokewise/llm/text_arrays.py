@@ -48,6 +48,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _SPACE[data]
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    return _LOWER[data]
+
+
 def _powers(n: int) -> np.ndarray:
     out = np.full(n, np.uint64(_BASE))
     out[0] = 1
@@ -124,3 +132,20 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         out = mix(out * np.uint64(_BASE) + hashes[k : len(hashes) - n + 1 + k])
     return out
+
+
+def shingle_sets(block: Block, width: int) -> Iterator[np.ndarray]:
+    """The distinct runs of `width` words of each text as sorted hashes.
+
+    A text with fewer words has its whole word sequence as its only run; a text
+    without words has none.
+    """
+    found = words(block)
+    runs = ngrams(found.hashes, width)
+    for a, b in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True):
+        if b - a >= width:
+            yield np.unique(runs[a : b - width + 1])
+        elif b > a:
+            yield mix(ngrams(found.hashes[a:b], b - a) + np.uint64(b - a))
+        else:
+            yield np.zeros(0, np.uint64)
