@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from spokewise.llm.batches import map_texts
 from spokewise.llm.components import connected_components
-from spokewise.llm.tables import broadcast_if_small, written
+from spokewise.llm.tables import broadcast_if_small, short_lived, written
 from spokewise.llm.text_arrays import blocks, mix, shingle_sets
 
 SPARE = 1
@@ -159,12 +159,13 @@ def overlap_groups(documents: DataFrame, width: int = 3, percent: int = 90,
     `width` words has its word sequence as its only n-gram; one without words,
     null included, has none and is linked with nothing.
     """
-    docs = written(sketch(documents, width, percent, id_col, text_col), "sketches")
-    matched = docs.select("node", F.explode("signatures").alias("s")).withColumn(
-        "before", F.lag("node").over(Window.partitionBy("s").orderBy("node")))
-    candidates = (matched.where("before != node").select(F.col("node").alias("a"), F.col("before").alias("b"))
-                  .union(docs.select(F.col("node").alias("a"), F.explode("links").alias("b"))))
-    clusters = connected_components(candidates)
+    with short_lived(sketch(documents, width, percent, id_col, text_col), "sketches") as sketches:
+        matched = sketches.select("node", F.explode("signatures").alias("s")).withColumn(
+            "before", F.lag("node").over(Window.partitionBy("s").orderBy("node")))
+        candidates = (matched.where("before != node").select(F.col("node").alias("a"), F.col("before").alias("b"))
+                      .union(sketches.select(F.col("node").alias("a"), F.explode("links").alias("b"))))
+        clusters = connected_components(candidates)
+        docs = written(sketches.select("doc_id", "size", "node"), "nodes")
 
     nodes = written(docs.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first")), "nodes")
     size = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
