@@ -12,6 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokewise.llm.decontamination import find_leaks
+from spokewise.llm.language_model import score_texts
+from spokewise.llm.license_scan import scan_licenses
+from spokewise.llm.license_texts import TEMPLATES
 from spokewise.llm.overlap_join import overlap_groups
 from spokewise.llm.packing import pack, token_pieces
 from spokewise.llm.quality import score_quality
@@ -80,3 +83,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, edited copies included."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents, with coverage and span."""
+    return scan_licenses(table(spark, folder, "documents"), TEMPLATES)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document, learnt from those outside the held-out seventh."""
+    scored = score_texts(table(spark, folder, "documents"), learn=fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
