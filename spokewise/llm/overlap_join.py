@@ -7,14 +7,17 @@ documents that can reach the threshold meet in a block:
   smaller size.  If the n-grams are dealt by hash into s + 1 or more blocks, at
   least one block is equal in both.  Documents are thus matched on the hash of
   each block.  Sizes are banded so that both sides deal into the same number.
-* A block without n-grams says nothing, so one spare block is dealt, and only
-  documents with more empty blocks than that also match on those.
+* A block with one n-gram or none says little, since boilerplate alone can fill
+  it.  Some more blocks are dealt, so that an equal one with several n-grams is
+  left, and only documents with too many weak blocks for that match on those too.
 
 Equal sets count as one node throughout, so exact copies cost no comparisons.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -24,7 +27,6 @@ from spokewise.llm.components import connected_components
 from spokewise.llm.tables import broadcast_if_small, short_lived, written
 from spokewise.llm.text_arrays import blocks, mix, shingle_sets
 
-SPARE = 1
 #: Documents of one block of the incidence matrix.
 BLOCK_ROWS = 512
 #: N-grams multiplied at a time.
@@ -39,23 +41,37 @@ def band_starts(percent: int, upto: int) -> np.ndarray:
     return np.array(starts, dtype=np.int64)
 
 
+@lru_cache(maxsize=None)
+def blocks_of_band(size: int, most: int) -> int:
+    """Blocks for sets of `size` n-grams that differ in up to `most`, so that a strong one stays equal."""
+    for many in range(most + 1, 3 * (most + 1) // 2 + 2):
+        mean = size / many
+        weak = many * np.exp(-mean) * (1 + mean)
+        if many - weak - 2.5 * np.sqrt(weak) > most:
+            break
+    return many
+
+
 def signatures(shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the n-gram blocks of one set, as the smaller and as the larger side of a pair."""
-    own = int(np.searchsorted(starts, len(shingles), side="right")) - 1
+    size = len(shingles)
+    own = int(np.searchsorted(starts, size, side="right")) - 1
     out = []
     for band in {own, max(own - 1, 0)}:
-        most = (100 - percent) * (int(starts[band + 1]) - 1) // percent
+        largest = int(starts[band + 1]) - 1  # of the smaller side
+        most = (100 - percent) * largest // percent
         if not most:
             continue  # only equal sets can reach the threshold
-        many = most + 1 + SPARE
+        many = blocks_of_band(largest, most)
         at = (shingles % np.uint64(many)).astype(np.int64)
+        held, sums = np.bincount(at, minlength=many), np.zeros(many, np.uint64)
         order = np.argsort(at, kind="stable")
-        filled, first = np.unique(at[order], return_index=True)
-        sums = np.add.reduceat(mix(shingles[order]), first)
-        out.append(mix(sums + mix(filled + np.int64(band << 32))))
-        if many - len(filled) > SPARE:
-            empty = np.setdiff1d(np.arange(many), filled)
-            out.append(mix(mix(empty + np.int64(band << 32)) + np.uint64(1)))
+        filled = np.flatnonzero(held)
+        sums[filled] = np.add.reduceat(mix(shingles[order]), np.cumsum(held[filled]) - held[filled])
+        names = mix(sums + mix(np.arange(many) + np.int64(band << 32)))
+        strong = held > 1
+        differing = (100 - percent) * min(size, largest) // percent
+        out.append(names if many - strong.sum() >= many - differing else names[strong])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
