@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The longest leading number after leading whitespace, as a JavaScript
 # parseFloat reads it: sign, digits with an optional fraction, exponent.
 LEADING_NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 # Wall-clock timestamp: date, space or T, time, optional fraction up to six
 # digits, optional offset that is ignored.
-TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)([+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)([+-][0-9]{2}:[0-9]{2})?\z"
 # Accepted date layouts, tried in this order.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "dd-MMM-yyyy")
 # Text read as true; NULL stays NULL and anything else is false.

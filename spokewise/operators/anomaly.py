@@ -82,7 +82,7 @@ def gps_mismatch(gps_km: Column, signed_km: Column, tolerance: str = GPS_TOLERAN
 
 def unrealistic_speed(signed_km: Column, duration: Column, kmh: int = SPEED_LIMIT_KMH) -> Column:
     """Reported km over seconds above ``kmh``, compared without division."""
-    return _false_if_null((duration > 0) & (signed_km * 3600 > F.lit(kmh) * duration))
+    return _false_if_null((duration > 0) & (signed_km * 3600 > F.lit(kmh) * duration.cast("decimal(20,0)")))
 
 
 def zero_battery_ebike(bike_type_text: Column, battery_text: Column) -> Column:
@@ -131,7 +131,8 @@ def station_sites(stations_raw: DataFrame) -> DataFrame:
 
 
 def _cell(c: Column, degrees: str) -> Column:
-    return F.floor(c / F.lit(degrees).cast("decimal(10,3)"))
+    """Grid index of a coordinate; NULL for one too large to lie near anything."""
+    return F.when(F.abs(c) < 1_000_000_000, F.floor(c.cast("decimal(16,6)") / F.lit(degrees).cast("decimal(10,3)")))
 
 
 def site_cells(stations_raw: DataFrame, degrees: str = GEOFENCE_DEGREES) -> DataFrame:

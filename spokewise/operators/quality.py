@@ -20,7 +20,7 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 
 def email_ok(email: Column) -> Column:
-    e = F.trim(email)
+    e = F.regexp_replace(email, r"^\s+|\s+\z", "")
     return F.coalesce(e.rlike(EMAIL_PATTERN), F.lit(False))
 
 

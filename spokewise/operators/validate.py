@@ -139,7 +139,7 @@ def standardize_riders(df: DataFrame) -> DataFrame:
 
 def email_fails(email: Column) -> Column:
     """Email present but without an '@' followed later by a '.'; NULL passes."""
-    return ~email.rlike(r"@.*\.")
+    return ~email.rlike(r"(?s)@.*\.")
 
 
 def rider_rules(email: Column, user_id: Column) -> list[tuple[str, Column]]:
@@ -155,7 +155,7 @@ def type_riders(df: DataFrame, now: datetime | Column) -> DataFrame:
     return std.select(
         "user_id", "customer_name", "dob", "gender", "email", "phone", "address", "city",
         "state", "region", "kyc_status", "registration_date", "is_student", "corporate_id",
-        F.coalesce(email.rlike(r"@.*\."), F.lit(False)).alias("is_valid_email"),
+        F.coalesce(email.rlike(r"(?s)@.*\."), F.lit(False)).alias("is_valid_email"),
         F.coalesce(phone != "", F.lit(False)).alias("is_valid_phone"),
         F.coalesce(dob <= F.to_date(_ts(now)), F.lit(False)).alias("is_valid_dob"),
         errors.isNull().alias("is_valid_record"),

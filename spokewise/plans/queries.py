@@ -28,7 +28,7 @@ from spokewise.operators.validate import (rider_error_list as rider_errors, stan
                                           validate_stations as validated_stations)
 from spokewise.functions.geo import with_gps_distance
 from spokewise.functions.parsing import ntz
-from spokewise.plans.star import (Star, built_star, read_raw, read_table, rerun_star, star_for,
+from spokewise.plans.star import (Star, read_raw, read_table, rerun_star, star_for,
                                   write_table)
 from spokewise.session import new_work_dir
 
@@ -55,13 +55,6 @@ def _workset(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ anomaly rules
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Validated rentals (all flags and the score) when this session has
-    already written them; the flag reports then read that layer."""
-    star = built_star(spark, folder, AS_OF)
-    return star.val_rentals if star else None
-
-
 def flag_ultra_short_trip(spark: SparkSession, folder: str) -> DataFrame:
     w = _workset(spark, folder)
     return w.select("rental_id", short_trip(F.col("duration_sec")).alias("flag_ultra_short_trip"))
@@ -86,24 +79,15 @@ def flag_unrealistic_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_device_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
-    if scored is not None:
-        return scored.select("rental_id", "flag_device_reuse")
     return with_device_reuse(_workset(spark, folder)).select("rental_id", "flag_device_reuse")
 
 
 def flag_outside_geofence(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
-    if scored is not None:
-        return scored.select("rental_id", "flag_outside_geofence")
     w = with_outside_geofence(_workset(spark, folder), read_table(spark, folder, "stations"))
     return w.select("rental_id", "flag_outside_geofence")
 
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
-    if scored is not None:
-        return scored.select("rental_id", "anomaly_score", "is_high_risk")
     raw = read_raw(spark, folder)
     work = _workset(spark, folder).checkpoint(eager=True)   # read by the device rule twice
     scored = score_rentals(work, raw.bikes, raw.stations)

@@ -155,19 +155,25 @@ def rerun_star(star: Star, raw: RawTables, now: datetime, root: str) -> Star:
 _BUILT: dict[tuple, Star] = {}
 
 
-def built_star(spark: SparkSession, folder: str, now: datetime) -> Star | None:
-    """The star already built in this session for ``folder``, if any."""
-    return _BUILT.get((id(spark), folder.rstrip("/"), now))
+def input_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and modification time of every file of the raw tables."""
+    out = []
+    for name in RAW_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        out += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found]
+    return tuple(sorted(out))
 
 
 def star_for(spark: SparkSession, folder: str, now: datetime) -> Star:
     """The star built from the raw tables in ``folder`` as of ``now``.
 
-    Built once per session and input folder and kept as written tables in
-    the shared folder, the way the curated layer is served to its readers;
-    later reports in the same session scan those tables.
+    Built once per application and state of the input files and kept as
+    written tables in the shared folder, the way the curated layer is served
+    to its readers. When files are added or replaced, the next report builds
+    the star again.
     """
-    key = (id(spark), folder.rstrip("/"), now)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), now, input_state(spark, folder))
     if key not in _BUILT:
         root = new_work_dir(spark, "star")
         _BUILT[key] = build_star(read_raw(spark, folder), now, root)
