@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spokewise.entities import RENTALS, STATIONS
 from spokewise.operators import governance as gov
@@ -313,6 +313,21 @@ def curated_row_counts(spark: SparkSession, folder: str) -> DataFrame:
                                     "dim_riders": s.dim_riders}, s.fact_rentals)
 
 
+def preview_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three rows of each dimension and of the fact in key order."""
+    s = _star(spark, folder)
+    parts = []
+    for name, df, key in (("dim_stations", s.dim_stations, "station_id"), ("dim_bikes", s.dim_bikes, "bike_id"),
+                          ("dim_riders", s.dim_riders, "user_id"), ("fact_rentals", s.fact_rentals, "rental_id")):
+        since = F.col("valid_from") if "valid_from" in df.columns else F.lit(None)
+        first = kpis.preview(df.select(F.col(key).alias("natural_key"), since.cast("timestamp_ntz").alias("valid_from"),
+                                       F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_text")),
+                             [F.col("natural_key"), F.col("valid_from")], 3)
+        position = F.row_number().over(Window.orderBy("natural_key", "valid_from"))   # three rows
+        parts.append(first.select(F.lit(name).alias("table_name"), position.alias("position"), "natural_key", "valid_from", "row_text"))
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
 def fk_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return kpis.fk_orphan_checks(s.fact_rentals, s.dim_riders, s.dim_bikes, s.dim_stations)
