@@ -1,7 +1,6 @@
 """Toxicity by comparing two Kneser-Ney models of letter sequences.
 
-One model is learnt from toxic documents and one from ordinary ones, equally
-many.  Both predict a byte from those before it and fall back on continuation
+One model is learnt from toxic documents and one from ordinary ones.  Both predict a byte from those before it and fall back on continuation
 counts of ever shorter contexts; the last of these are shared by both classes, so
 that rare expressions are smoothed alike.  A document's evidence is the difference of the
 two log-likelihoods divided by its length; a logistic curve fitted on documents
@@ -142,10 +141,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column, lab
     of `labels` for which `allowed` holds.  Null and empty texts have no evidence either way.
     """
     sample, sizes = labelled_sample(documents, labels, label, allowed, per_class)
-    # The models take two thirds of the rarer class and about as many of the other; the rest fits the curve.
-    taken = {c: min(n, per_class) for c, n in sizes.items()}
-    share = [2 / 3 * min(taken.values(), default=0) / max(taken.get(c, 0), 1) for c in (0, 1)]
-    fits = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1000)) < F.when(F.col("y") == 1, 1000 * share[1]).otherwise(1000 * share[0])
+    fits = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) < 2  # two thirds make the models, the rest fits the curve
 
     def count(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
         toxic, out = np.asarray(ids) == 1, []
