@@ -1,8 +1,11 @@
 """Corpus operators on small made-up texts, odd rows included."""
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -143,8 +146,11 @@ def test_language_model_prefers_what_it_has_read(spark, texts):
     docs = frame(spark, [*texts, "read twice before", "never seen words"])
     got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 5 != 2, frequent=50).collect()}
     assert len(got) == len(texts) + 2
-    for k, t in enumerate(texts):
-        assert got[k].n_tokens == len((t or "").replace(" ", "_").replace("\x1c", "_").split()) + 1
+    tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for k, t in enumerate([*texts, "read twice before", "never seen words"])}
+    counts = Counter(w for k, words in tokens.items() if k % 5 != 2 for w in words)
+    for k, words in tokens.items():
+        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(words), sum(w in counts for w in words), counts.total())
+        assert got[k].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words))
         assert got[k].score <= 0
     learnt = [k for k in range(120) if k % 5 != 2]
     assert sum(got[k].score for k in learnt) > sum(got[k].base_score for k in learnt)
