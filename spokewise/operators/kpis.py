@@ -1,8 +1,9 @@
 """KPI views over the star schema, plus the row-count and integrity reports.
 
 Ratios are rounded exactly (``round_ratio``). Figures shared by every row
-come from a one-row aggregate joined back to the detail rows, never from a
-window over all rows, so no step pulls a whole table into one task.
+come from a one-row aggregate joined back to the detail rows, or from a window
+over rows already aggregated to a few groups, so no step pulls a whole table
+into one task.
 """
 
 from __future__ import annotations
@@ -47,11 +48,12 @@ def kpi_anomaly_by_zone(fact: DataFrame, dim_stations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("zone_rentals"),
         _count_if(F.col("is_high_risk")).alias("zone_high_risk"),
         *[_count_if(F.col(flag)).alias(name) for name, flag in FLAG_COUNTS])
-    totals = per_zone.agg(
-        F.sum("zone_rentals").cast("bigint").alias("total_rentals"),
-        F.sum("zone_high_risk").cast("bigint").alias("high_risk_rentals"),
-        *[F.sum(name).cast("bigint").alias(name) for name, _ in FLAG_COUNTS])
-    out = per_zone.select("city_zone", "zone_rentals", "zone_high_risk").crossJoin(totals)
+    every = Window.partitionBy()   # one row per zone
+    out = per_zone.select(
+        "city_zone", "zone_rentals", "zone_high_risk",
+        F.sum("zone_rentals").over(every).cast("bigint").alias("total_rentals"),
+        F.sum("zone_high_risk").over(every).cast("bigint").alias("high_risk_rentals"),
+        *[F.sum(name).over(every).cast("bigint").alias(name) for name, _ in FLAG_COUNTS])
     out = out.select(
         "total_rentals", "high_risk_rentals",
         percent(F.col("high_risk_rentals"), F.col("total_rentals")).alias(
@@ -233,8 +235,8 @@ def kpi_revenue_by_channel(fact: DataFrame) -> DataFrame:
         round_ratio(F.sum("price"), F.count("price"), 2, places=2).alias("plan_avg_revenue"),
         F.sum("price").cast("decimal(20,2)").alias("plan_total_revenue"))
     rows = ch.join(pl, ch["channel"] == pl["_pch"], "left").drop("_pch")
-    denominator = rows.agg(F.sum("total_revenue").alias("_all"))
-    out = rows.crossJoin(denominator).withColumn(
+    every = Window.partitionBy()   # one row per channel and plan
+    out = rows.withColumn("_all", F.sum("total_revenue").over(every)).withColumn(
         "revenue_share_pct",
         round_ratio(F.col("total_revenue") * 100, F.col("_all"), 2, places=2))
     return (out.select(*REVENUE_COLUMNS)

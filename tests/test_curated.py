@@ -1,6 +1,6 @@
 """Dimension history, the fact and the KPI figures on rows the tests build."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -47,6 +47,39 @@ def test_scd2_replay_opens_only_real_changes(spark):
     assert set(integrity.values()) == {0}
 
 
+def test_scd2_of_a_key_with_many_loads(spark):
+    """Every other load changes the capacity; one in ten leaves it out, which is no change."""
+    n = 1200
+    loads = [{"station_id": "S1", "station_name": "a", "capacity": None if k % 10 == 9 else str(5 + k // 2),
+              "_loaded_at": JAN + timedelta(minutes=5 * k)} for k in range(n)]
+    dim = scd2_apply(load_events(R.stations(spark, loads), STATIONS, type_stations), STATIONS)
+    rows = sorted(dim.collect(), key=lambda r: r["valid_from"])
+    expected, current = [], None
+    for r in loads:
+        if r["capacity"] is not None and r["capacity"] != current:
+            current = r["capacity"]
+            expected.append((r["_loaded_at"], int(current)))
+    assert [(r["valid_from"], r["capacity"]) for r in rows] == expected
+    assert [r["valid_to"] for r in rows] == [t for t, _ in expected[1:]] + [None]
+    assert [r["is_current"] for r in rows] == [False] * (len(rows) - 1) + [True]
+
+
+def test_kpis_scan_the_fact_once_per_grouping(spark, scratch):
+    fact = spark.createDataFrame(
+        [("S1", "a", "p", Decimal("5"), "U1", True), ("S2", "b", None, Decimal("7"), None, False)],
+        "start_station_id string, channel string, plan_type string, price decimal(10,2), user_id string, is_high_risk boolean"
+    ).withColumns({"duration_min": F.lit(1).cast("decimal(10,2)"), "distance_km": F.lit(1).cast("decimal(10,3)"),
+                   **{flag: F.lit(True) for _, flag in kpis.FLAG_COUNTS}})
+    fact.write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    stations = dim(spark, [("S1", "Z")], "station_id string, city_zone string")
+    for report, scans in ((kpis.kpi_anomaly_by_zone(fact, stations), 1), (kpis.kpi_revenue_by_channel(fact), 2)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == scans
+    zones = {r["city_zone"]: r for r in kpis.kpi_anomaly_by_zone(fact, stations).collect()}
+    assert (zones["Z"]["total_rentals"], zones["Z"]["high_risk_rentals"], zones[None]["zone_high_risk"]) == (2, 1, 0)
+
+
 def test_revenue_buckets(spark):
     df = spark.createDataFrame([(Decimal("49.99"),), (Decimal("50"),), (Decimal("150"),),
                                 (Decimal("500"),), (None,)], "price decimal(10,2)")
