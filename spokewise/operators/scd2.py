@@ -23,9 +23,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from spokewise.entities import Entity
 from spokewise.operators.dedupe import latest_rows
 
-# Versions gathered in one array before it is set aside; appending copies only this many.
-CHUNK = 256
-
 VERSION_COLUMNS = ["valid_from", "valid_to", "is_current", "_created_at", "_updated_at",
                    "_source_file"]
 
@@ -96,24 +93,19 @@ def scd2_apply(events: DataFrame, entity: Entity, state: DataFrame | None = None
 
     def step(acc: Column, e: Column) -> Column:
         opens = e["ok"] & (acc["cur"].isNull() | _differs(acc["cur"], e, tracked, null_safe))
-        full = F.size(acc["chunk"]) >= CHUNK
         return F.when(opens, F.struct(
             F.struct(*[e[c].alias(c) for c in tracked]).alias("cur"),
-            F.when(full, F.array(e)).otherwise(F.concat(acc["chunk"], F.array(e))).alias("chunk"),
-            F.when(full, F.concat(acc["done"], F.array(acc["chunk"]))).otherwise(acc["done"]).alias("done"))
-        ).otherwise(acc)
-
-    none = F.array_compact(F.array(F.lit(None).cast(ev.schema["e"].dataType)))
-    start = F.struct(F.col("cur").alias("cur"), none.alias("chunk"),
-                     F.slice(F.array(none), 1, 0).alias("done"))
-    folded = grouped.select("*", F.aggregate(
-        "evs", start, step, lambda acc: F.flatten(F.concat(acc["done"], F.array(acc["chunk"])))).alias("opened"))
-
-    # Each version beside the time of the one after it, which closes it.
-    closing_times = F.slice(F.col("opened")["t"], F.lit(2), F.size("opened"))
-    paired = F.zip_with("opened", closing_times,
-                        lambda v, following: F.struct(v.alias("v"), following.alias("_next")))
-    new_versions = folded.select(key, F.explode(paired).alias("p")).select(key, "p.v.*", "p._next")
+            F.concat(acc["out"], F.array(e)).alias("out"))).otherwise(acc)
+
+    start = F.struct(F.col("cur").alias("cur"),
+                     F.array_compact(F.array(F.lit(None).cast(ev.schema["e"].dataType))).alias("out"))
+    folded = grouped.select("*", F.aggregate("evs", start, step)["out"].alias("opened"))
+
+    new_versions = (folded
+                    .select(key, F.posexplode("opened").alias("_pos", "v"),
+                            F.col("opened"))
+                    .select(key, "v.*",
+                            F.try_element_at("opened", F.col("_pos") + 2)["t"].alias("_next")))
     new_versions = new_versions.select(
         key, *[c for c in payload],
         F.col("t").alias("valid_from"),
