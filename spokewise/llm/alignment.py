@@ -35,25 +35,26 @@ def band(size: np.ndarray) -> np.ndarray:
 
 
 def align(references: References, which: np.ndarray, words: np.ndarray, origin: np.ndarray,
-          low: np.ndarray, high: np.ndarray) -> Matches:
+          low: np.ndarray, high: np.ndarray, drift: np.ndarray | None = None) -> Matches:
     """Banded Smith-Waterman alignments, many at a time.
 
     Reference `which[k]` is laid so that its first word meets word `origin[k]`
-    of `words`, within the document that spans `low[k]` to `high[k]`.  A match
+    of `words`, within the document that spans `low[k]` to `high[k]`.  It may drift
+    `drift[k]` words from there, or else as many as `band` allows.  A match
     counts 1; a wrong, missing or additional word -1.
     """
+    drift = band(references.sizes[which]) if drift is None else drift
     out = Matches(np.zeros(len(which)), np.zeros(len(which), np.int64), np.zeros(len(which), np.int64))
     order = np.argsort(references.sizes[which], kind="stable")  # neighbours have similar sizes
     for at in range(0, len(order), TOGETHER):
         some = order[at : at + TOGETHER]
-        for whole, part in zip(out, _align(references, which[some], words, origin[some], low[some], high[some]), strict=True):
+        for whole, part in zip(out, _align(references, which[some], words, origin[some], low[some], high[some], int(drift[some].max())), strict=True):
             whole[some] = part
     return out
 
 
-def _align(references, which, words, origin, low, high):
+def _align(references, which, words, origin, low, high, most):
     sizes = references.sizes[which]
-    most = int(band(sizes.max()))
     step = np.arange(2 * most + 1)
     score = np.zeros((len(which), len(step)), np.int32)
     start = np.zeros(score.shape, np.int64)

@@ -113,6 +113,21 @@ def test_leaks_and_licenses(spark, texts):
     assert [tuple(r) for r in found] == [(43, "MIT", 1.0, 2, 33)]
 
 
+def test_partial_and_edited_copies_beside_a_whole_one(spark):
+    """Made-up words; each item has one whole copy and one that is cut or edited, among words of the item."""
+    rng = random.Random(11)
+    edits = [lambda w: w[:30], lambda w: w[20:], *[lambda w, n=n: [x if k % n else f"x{k}" for k, x in enumerate(w)] for n in (5, 6, 7, 8)],
+             lambda w: [y for k, x in enumerate(w) for y in ([x, "more"] if k % 3 == 2 else [x])], lambda w: [x for k, x in enumerate(w) if k % 6]]
+    least = [0.6, 0.6, 0.62, 0.66, 0.7, 0.74, 0.68, 0.66]
+    items = [[f"w{j}-{k}" for k in range(50)] for j in range(len(edits))]
+    copies = [[*(around := rng.choices(["the", "of", w[3], w[40]], k=300)), "|", *edit(w), "|", *around] for w, edit in zip(items, edits, strict=True)]
+    docs = frame(spark, [" ".join(w) for w in [*copies, *items, items[0][:24], items[0][::-1]]])
+    bench = spark.createDataFrame([(j, " ".join(w)) for j, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, bench).collect()}
+    assert sorted(got) == sorted((k, k % len(items)) for k in range(2 * len(items)))
+    assert all(got[k, k] >= s - 1e-9 for k, s in enumerate(least)), got
+
+
 def test_fingerprints(spark, texts):
     docs = frame(spark, texts).withColumn("changed", F.concat("text", F.lit(" end")))
     rows = with_fingerprints(docs, {"text": "a", "changed": "b"}).select("doc_id", "a", likeness(F.col("a"), F.col("b")).alias("near")).collect()
