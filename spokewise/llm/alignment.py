@@ -46,8 +46,10 @@ def align(references: References, which: np.ndarray, words: np.ndarray, origin:
     drift = band(references.sizes[which]) if drift is None else drift
     out = Matches(np.zeros(len(which)), np.zeros(len(which), np.int64), np.zeros(len(which), np.int64))
     order = np.argsort(references.sizes[which], kind="stable")  # neighbours have similar sizes
-    for at in range(0, len(order), TOGETHER):
-        some = order[at : at + TOGETHER]
+    sizes, at = references.sizes[which][order], 0
+    while at < len(order):
+        some = order[at : min(at + TOGETHER, int(np.searchsorted(sizes, 2 * sizes[at], side="right")))]
+        at += len(some)
         for whole, part in zip(out, _align(references, which[some], words, origin[some], low[some], high[some], int(drift[some].max())), strict=True):
             whole[some] = part
     return out

@@ -85,6 +85,10 @@ class Items(NamedTuple):
         drift = np.floor((1 - least) * sizes + 1e-9).astype(np.int64)
         return cls(References.of(texts), known, pairs, bounds, needed, drift, entries % max(len(texts), 1), lists)
 
+    def reach(self, item: np.ndarray) -> np.ndarray:
+        """How far from the origins of `passages` a match may lie."""
+        return (self.drift[item] + stride(self.drift[item])) // 2
+
     def passages(self, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where matches may lie: text, item, and the word that the item's first would meet."""
         none = (np.zeros(0, np.int64),) * 3
@@ -114,15 +118,15 @@ class Items(NamedTuple):
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def _close(self, text: np.ndarray, item: np.ndarray, which: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Origins with enough pairs around them, one for all that lie within a stride of each other."""
+        """Middles of the drifts that begin at an origin and hold enough pairs, one for all that begin in the same stride."""
         order = np.lexsort((origin, which))
         which, origin = which[order], origin[order]
         apart, drift = np.int64(1 << 40), self.drift[item][which]
         line = which * apart + origin
-        near = np.searchsorted(line, line + drift, side="right") - np.searchsorted(line, line - drift)
+        near = np.searchsorted(line, line + drift, side="right") - np.arange(len(line))
         good = near >= self.needed[item][which]
         which, size = which[good], stride(drift[good])
-        middle = origin[good] // size * size + size // 2
+        middle = origin[good] // size * size + (size - 1 + drift[good]) // 2
         new = (np.diff(which, prepend=-1) != 0) | (np.diff(middle, prepend=0) != 0)
         return text[which[new]], item[which[new]], middle[new]
 
@@ -144,8 +148,7 @@ def _find(documents: DataFrame, items: DataFrame, least: float) -> DataFrame:
             w = words(block)
             text, item, origin = index.passages(w)
             low = w.bounds[text]
-            drift = index.drift[item] + stride(index.drift[item])
-            m = align(index.references, item, w.hashes, origin, low, w.bounds[text + 1], drift)
+            m = align(index.references, item, w.hashes, origin, low, w.bounds[text + 1], index.reach(item))
             good = m.score >= least
             found.append((numbers[block.first + text[good]], names[item[good]], m.score[good], (m.start - low)[good], (m.end - low)[good]))
         return [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]

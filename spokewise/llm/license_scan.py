@@ -1,9 +1,8 @@
 """Licence notices in documents, with how much of the wording matches and where.
 
-Each template is reduced to winnowed fingerprints: of every few neighbouring word
-n-grams, the one with the smallest hash.  An inverted index leads from those to
-the templates.  Where a document holds a fingerprint, the template is aligned with
-the words around it in a band, which gives the matched share and the span.
+Documents that hold enough of a template's pairs of neighbouring words are aligned
+with it, which gives the matched share and the span.  Where several templates match,
+as those of different versions do, the best aligned wins.
 """
 
 from __future__ import annotations
@@ -12,20 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokewise.llm.alignment import References, align, band, seeds_in
+from spokewise.llm.alignment import align
 from spokewise.llm.batches import map_texts
-from spokewise.llm.text_arrays import blocks, ngrams, words
-
-NGRAM, WINDOW = 3, 3
-
-
-def winnow(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Places of the smallest hash in each window of neighbouring n-grams."""
-    if len(grams) <= window:
-        return np.array([int(grams.argmin())]) if len(grams) else np.zeros(0, np.int64)
-    seen = np.lib.stride_tricks.sliding_window_view(grams, window)
-    return np.unique(seen.argmin(1) + np.arange(len(seen)))
-
+from spokewise.llm.decontamination import Items
+from spokewise.llm.text_arrays import blocks, words
 
 def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -33,7 +22,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float
 
     coverage is the share of the template's words that match, less errors, and is
     `least` or more.  Spans count UTF-8 bytes.  Of notices that overlap, the one
-    with most matched words is kept.  Null and empty texts and templates of fewer
+    with most matched words is kept, and of equal ones that with the higher coverage.  Null and empty texts and templates of fewer
     than three words give no rows; repeated documents are reported repeatedly.
     """
     names = sorted(templates)
@@ -41,31 +30,18 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float
     for block in blocks(pa.array([templates[n] for n in names], pa.string())):
         w = words(block)
         texts += [w.hashes[a:b] for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
-    entries = sorted((int(g[p]), k, int(p)) for k, t in enumerate(texts) for g in [ngrams(t, NGRAM)] for p in winnow(g))
-    keys = np.array([e[0] for e in entries], np.uint64)
-    item, place = (np.array([e[k] for e in entries], np.int64) for k in (1, 2))
-    known, first = np.unique(keys, return_index=True)
-    upto = np.append(first, len(keys))[1:]
-    index = (known, first, upto, item, place, References.of(texts))
-    shared = documents.sparkSession.sparkContext.broadcast(index)  # as large as the templates
+    shared = documents.sparkSession.sparkContext.broadcast(Items.of(texts, least))  # as large as the templates
 
     def scan(ids: pa.Array, column: pa.Array) -> list[pa.Array]:
-        known, first, upto, item, place, references = shared.value
+        index = shared.value
+        references = index.references
         rows = []
         for block in blocks(column):
             w = words(block)
-            at, entry = seeds_in(ngrams(w.hashes, NGRAM), known)
-            many = upto[entry] - first[entry]
-            at, pick = np.repeat(at, many), np.repeat(first[entry], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            if not len(at):
-                continue
-            text, which, origin = np.searchsorted(w.bounds, at, side="right") - 1, item[pick], at - place[pick]
-            near = origin // np.maximum(1, band(references.sizes[which]) // 2)
-            _, once = np.unique(np.stack([text, which, near]), axis=1, return_index=True)
-            text, which, origin = text[once], which[once], origin[once]
-            m = align(references, which, w.hashes, origin, w.bounds[text], w.bounds[text + 1])
+            text, which, origin = index.passages(w)
+            m = align(references, which, w.hashes, origin, w.bounds[text], w.bounds[text + 1], index.reach(which))
             good = np.flatnonzero(m.score >= least)
-            good = good[np.lexsort((m.start[good], -m.score[good] * references.sizes[which[good]], text[good]))]
+            good = good[np.lexsort((m.start[good], -m.score[good], -np.rint(m.score[good] * references.sizes[which[good]]), text[good]))]
             kept: list[int] = []
             taken: list[tuple[int, int]] = []
             for k in good:

@@ -16,6 +16,7 @@ from spokewise.llm.encoding import Encoder
 from spokewise.llm.fingerprints import likeness, with_fingerprints
 from spokewise.llm.language_model import score_texts
 from spokewise.llm.license_scan import scan_licenses
+from spokewise.llm.license_texts import TEMPLATES
 from spokewise.llm.overlap_join import overlap_groups
 from spokewise.llm.packing import pack, plan, token_pieces
 from spokewise.llm.quality import score_quality
@@ -128,6 +129,21 @@ def test_partial_and_edited_copies_beside_a_whole_one(spark):
     assert all(got[k, k] >= s - 1e-9 for k, s in enumerate(least)), got
 
 
+def test_licenses_by_version_and_variant(spark):
+    notices = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                   "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-SA-3.0-notice": "Licensed under CC BY-SA 3.0.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+                   "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    }
+    whole = {n: t for n, t in TEMPLATES.items() if n.endswith("-text")}
+    cases = [*notices.items(), *whole.items()]
+    found = scan_licenses(frame(spark, [f"words before {t} words after" for _, t in cases]).repartition(4), TEMPLATES).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, n) for k, (n, _) in enumerate(cases)]
+
+
 def test_fingerprints(spark, texts):
     docs = frame(spark, texts).withColumn("changed", F.concat("text", F.lit(" end")))
     rows = with_fingerprints(docs, {"text": "a", "changed": "b"}).select("doc_id", "a", likeness(F.col("a"), F.col("b")).alias("near")).collect()
