@@ -7,14 +7,17 @@ columns of the report from what the operator returns.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from spokewise.llm.clustering import cluster_vectors
 from spokewise.llm.decontamination import find_leaks
 from spokewise.llm.language_model import score_texts
 from spokewise.llm.license_scan import scan_licenses
 from spokewise.llm.license_texts import TEMPLATES
+from spokewise.llm.main_text import extract_main_text
 from spokewise.llm.overlap_join import overlap_groups
 from spokewise.llm.packing import pack, token_pieces
 from spokewise.llm.quality import score_quality
@@ -94,3 +97,18 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document, learnt from those outside the held-out seventh."""
     scored = score_texts(table(spark, folder, "documents"), learn=fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with the inertia of each and of all, and a digest of its centroid."""
+    vectors, centroids = cluster_vectors(table(spark, folder, "embeddings"))
+    digests = [(k, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for k, c in enumerate(centroids)]
+    inertia = {r["cluster"]: r["inertia"] for r in vectors.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    known = spark.createDataFrame([(k, inertia.get(k, 0), sum(inertia.values()), d) for k, d in digests],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return vectors.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
