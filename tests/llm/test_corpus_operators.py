@@ -187,6 +187,28 @@ def test_language_model_prefers_what_it_has_read(spark, texts):
     assert sum(got[k].score for k in learnt) > sum(got[k].base_score for k in learnt)
 
 
+def test_language_model_equals_plain_model(spark):
+    """No word follows the same word twice here, so each pair has one table and the model can be written out."""
+    learnt = ["a b c d", "c a d b", "b d a e f", "f c b a"]
+    new = ["a b c", "e f", "x a", "d e y", ""]
+    docs = spark.createDataFrame([*enumerate(learnt), *enumerate(new, 10)], "doc_id long, text string")
+    n = Counter((u, w) for t in learnt for u, w in zip([0, *t.split()], [*t.split(), 1], strict=True))
+    assert set(n.values()) == {1}
+    contexts, words = Counter(), Counter()
+    for (u, w), k in n.items():
+        contexts[u] += k
+        words[w] += 1
+    followers = Counter(u for u, _ in n)
+    for frequent in (0, 3, 50):  # which words are broadcast must not matter
+        got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 10, frequent=frequent).collect()}
+        for k, text in enumerate(new, 10):
+            score = 0
+            for u, w in zip([0, *text.split()], [*text.split(), 1], strict=True):
+                parent = (max(words[w] - 0.75, 0) + (0.5 + 0.75 * len(words)) / (len(words) + 1)) / (len(n) + 0.5)
+                score += math.log10((max(n[u, w] - 0.75, 0) + (0.5 + 0.75 * followers[u]) * parent) / (contexts[u] + 0.5))
+            assert got[k] == pytest.approx(score, abs=1e-6), (frequent, text)
+
+
 def test_empty_tables(spark, scratch):
     none = frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
