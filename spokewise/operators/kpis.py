@@ -87,24 +87,43 @@ def kpi_station_availability(fact: DataFrame, dim_stations: DataFrame) -> DataFr
     j = cur.join(per_station, cur["station_id"] == per_station["_sid"], "left")
     total = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     avg = F.when(F.col("_min_n") > 0, F.col("_min_sum").cast("double") / F.col("_min_n"))
+    out = j.select("station_id", "station_name", "city_zone", "neighborhood", "capacity",
+                   total.alias("total_rentals"), avg.alias("avg_rental_duration_min"),
+                   utilization(total).alias("_util"))
+    out = out.select(*AVAILABILITY_COLUMNS[:7], *availability("decimal(10,2)"))
+    return out.orderBy(F.col("station_availability_score").asc_nulls_last(), "station_id")
+
+
+def utilization(total: Column) -> Column:
+    """Average minutes × rentals as a percentage of one day of all docks, from ``_min_sum`` and ``_min_n``."""
     cap = F.col("capacity")
     # avg × total / (capacity × 1440) × 100 = sum × total × 100 / (count × capacity × 1440)
-    util = F.when((F.col("_min_n") > 0) & cap.isNotNull() & (cap != 0),
+    return F.when((F.col("_min_n") > 0) & cap.isNotNull() & (cap != 0),
                   round_ratio(F.col("_min_sum") * total * 100,
                               F.col("_min_n") * cap * MINUTES_PER_DAY, 2, places=2,
                               out="decimal(38,2)"))
-    out = j.select("station_id", "station_name", "city_zone", "neighborhood", "capacity",
-                   total.alias("total_rentals"), avg.alias("avg_rental_duration_min"),
-                   util.alias("_util"))
+
+
+def availability(kind: str) -> list[Column]:
+    """Utilization, score and status columns from ``_util``."""
     u = F.col("_util")
     score = F.when(u.isNotNull(), F.greatest(F.lit(0), F.lit(100) - u))
     status = (F.when(u > 80, "REBALANCE_NEEDED").when(u > 60, "MONITOR").otherwise("HEALTHY"))
-    out = out.select(
-        *AVAILABILITY_COLUMNS[:7],
-        u.try_cast("decimal(10,2)").alias("estimated_utilization_pct"),
-        score.try_cast("decimal(10,2)").alias("station_availability_score"),
-        status.alias("availability_status"))
-    return out.orderBy(F.col("station_availability_score").asc_nulls_last(), "station_id")
+    return [u.try_cast(kind).alias("estimated_utilization_pct"),
+            score.try_cast(kind).alias("station_availability_score"),
+            status.alias("availability_status")]
+
+
+def station_availability_by_day(fact: DataFrame, dim_stations: DataFrame) -> DataFrame:
+    """The same per current station and day with rentals; a trip past midnight counts on its first day."""
+    per_day = fact.where("start_time is not null").groupBy(
+        F.col("start_station_id").alias("_sid"), F.to_date("start_time").alias("start_date")).agg(
+        F.count(F.lit(1)).alias("total_rentals"), F.sum("duration_min").alias("_min_sum"), F.count("duration_min").alias("_min_n"))
+    cur = dim_stations.where("is_current").select("station_id", "city_zone", "capacity")
+    j = cur.join(per_day, cur["station_id"] == per_day["_sid"]).withColumn("_util", utilization(F.col("total_rentals")))
+    avg = F.when(F.col("_min_n") > 0, F.col("_min_sum").cast("double") / F.col("_min_n"))
+    return j.select("station_id", "start_date", "city_zone", "capacity", "total_rentals",
+                    avg.alias("avg_rental_duration_min"), *availability("decimal(20,2)"))
 
 
 # ---------------------------------------------------- rider engagement

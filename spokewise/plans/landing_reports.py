@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from spokewise.functions.parsing import ntz
 from spokewise.operators import kpis
 from spokewise.operators.curated import anomaly_rentals, rentals_full
 from spokewise.plans.queries import AS_OF, ANALYST_LOGIN, MANAGER_LOGIN
 from spokewise.plans.star import read_raw, read_table, star_for
+from spokewise.plans.stored_star import StoredStar
 from spokewise.session import new_work_dir
 from spokewise.sources import landing
 from spokewise.sources.loader import RawStore, audit_loads, load_files, role_of
@@ -51,6 +55,37 @@ def load_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_files(store, _landed(spark, folder), AS_OF, MANAGER_LOGIN, role, f"{root}/_stage")
 
 
+def load_raw_files_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """What two loads of the same landing area took and logged; the second finds nothing new."""
+    root = new_work_dir(spark, "raw")
+    store = RawStore(spark, folder, root)
+    role = role_of(read_table(spark, folder, "role_map"), MANAGER_LOGIN)
+    runs = []
+    for run, now in enumerate((AS_OF, AS_OF + timedelta(hours=1)), start=1):
+        report = load_files(store, _landed(spark, folder), now, MANAGER_LOGIN, role, f"{root}/_stage")
+        totals = report.groupBy(F.col("entity").alias("target_table")).agg(
+            F.count("*").alias("files_loaded"), F.sum("rows_loaded").alias("rows_loaded"),
+            F.sum("rows_rejected").alias("rows_rejected"))
+        logged = store.audit_log().where(F.col("executed_at") == ntz(now))
+        runs.append(logged.join(totals, "target_table", "left").select(
+            F.lit(run).alias("run_no"), "target_table",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files_loaded", "rows_loaded", "rows_rejected")],
+            "operation", "rows_affected", "status", "executed_at"))
+    return runs[0].unionByName(runs[1])
+
+
+def refresh_star_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental fact after new landed files went all the way into a star built the day before."""
+    root = new_work_dir(spark, "star")
+    store = RawStore(spark, folder, f"{root}/raw")
+    star = StoredStar(spark, store, f"{root}/star")
+    star.refresh(AS_OF - timedelta(days=1))
+    role = role_of(read_table(spark, folder, "role_map"), MANAGER_LOGIN)
+    load_files(store, _landed(spark, folder), AS_OF, MANAGER_LOGIN, role, f"{root}/_stage")
+    star.refresh(AS_OF)
+    return star.fact()
+
+
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     store = RawStore(spark, folder, new_work_dir(spark, "raw"))
     role = role_of(read_table(spark, folder, "role_map"), ANALYST_LOGIN)

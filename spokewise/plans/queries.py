@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spokewise.entities import RENTALS, STATIONS
 from spokewise.operators import governance as gov
-from spokewise.operators import kpis, quality
+from spokewise.operators import history, kpis, occupancy, quality
 from spokewise.operators.anomaly import (bike_lookup, score_rentals, with_device_reuse,
                                          with_match_flags, with_outside_geofence, gps_mismatch,
                                          short_trip, unrealistic_speed, zero_battery_ebike)
@@ -261,6 +261,12 @@ def rentals_full(spark: SparkSession, folder: str) -> DataFrame:
     return wide_view(s.fact_rentals, s.dim_riders, s.dim_bikes, s.dim_stations)
 
 
+def rentals_at_trip_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rental with what was known of its rider, bike and station when it began."""
+    star = _star(spark, folder)
+    return history.rentals_at_trip_time(star.fact_rentals, star.dim_riders, star.dim_bikes, star.dim_stations)
+
+
 def anomaly_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return high_risk_view(rentals_full(spark, folder))
 
@@ -277,6 +283,17 @@ def kpi_station_availability(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_station_availability(s.fact_rentals, s.dim_stations)
 
 
+def kpi_station_availability_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return kpis.station_availability_by_day(star.fact_rentals, star.dim_stations)
+
+
+def station_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the first half of 2024 in which each station had a bike and a free dock."""
+    star = _star(spark, folder)
+    return occupancy.station_service_level(star.fact_rentals, star.dim_stations, datetime(2024, 1, 1), datetime(2024, 7, 1))
+
+
 def kpi_rider_engagement(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return kpis.kpi_rider_engagement(s.fact_rentals, s.dim_riders, AS_OF)

@@ -61,8 +61,8 @@ class Star:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a scan of it."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, replacing all that lies there, and return a scan of it."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
