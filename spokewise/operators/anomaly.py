@@ -186,8 +186,8 @@ def anomaly_score(flags: list[str] | None = None) -> Column:
     return total
 
 
-def score_rentals(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:
-    """All six flags, anomaly_score (0–6) and is_high_risk (score ≥ 2)."""
+def row_rules(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:
+    """The five flags that depend on the rental, its bike and the stations, not on other rentals."""
     with_bike = with_gps_distance(bike_lookup(typed, bikes_raw, prefix="_bike_"),
                                   "start_gps", "end_gps", "_gps_km")
     flagged = with_bike.select(
@@ -196,8 +196,23 @@ def score_rentals(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFram
         gps_mismatch(F.col("_gps_km"), F.col("_distance_signed")).alias("flag_gps_mismatch"),
         zero_battery_ebike(F.col("_bike_bike_type"), F.col("_bike_battery_level")).alias("flag_zero_battery_ebike"),
         unrealistic_speed(F.col("_distance_signed"), F.col("duration_sec")).alias("flag_unrealistic_speed"))
-    flagged = with_device_reuse(flagged)
-    flagged = with_outside_geofence(flagged, stations_raw)
+    return with_outside_geofence(flagged, stations_raw)
+
+
+def with_score(flagged: DataFrame) -> DataFrame:
+    """``flagged`` plus flag_device_reuse, anomaly_score (0–6) and is_high_risk (score ≥ 2)."""
     score = anomaly_score()
-    return flagged.select("*", score.alias("anomaly_score"),
-                          (score >= HIGH_RISK_AT).alias("is_high_risk"))
+    return with_device_reuse(flagged).select("*", score.alias("anomaly_score"),
+                                             (score >= HIGH_RISK_AT).alias("is_high_risk"))
+
+
+def score_rentals(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:
+    """All six flags, the score and the risk mark."""
+    return with_score(row_rules(typed, bikes_raw, stations_raw))
+
+
+def starting_near(rentals: DataFrame, stations_raw: DataFrame, degrees: str = GEOFENCE_DEGREES) -> DataFrame:
+    """Rentals whose start lies in a grid cell around one of the stations."""
+    cells = site_cells(stations_raw, degrees)
+    lat, lon = gps_pair_strict(F.col("start_gps"))
+    return rentals.join(cells, (_cell(lat, degrees) == cells["_cy"]) & (_cell(lon, degrees) == cells["_cx"]), "left_semi")

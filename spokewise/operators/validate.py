@@ -47,6 +47,16 @@ def all_errors(rules: list[tuple[str, Column]]) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- stations
 
+
+# Tables that grow by later loads keep each row's raw form under this name.
+RAW_ROW = "_raw"
+
+
+def raw_row(df: DataFrame) -> list[str]:
+    """The raw form, where ``df`` carries it."""
+    return [c for c in df.columns if c == RAW_ROW]
+
+
 def type_stations(df: DataFrame, now: datetime | Column) -> DataFrame:
     """Typed station columns and checks of already deduplicated raw rows."""
     lat = plain_decimal("latitude", 10, 6)
@@ -60,7 +70,7 @@ def type_stations(df: DataFrame, now: datetime | Column) -> DataFrame:
         F.trim("city_zone").alias("city_zone"),
         parse_date("install_date").alias("install_date"),
         F.upper(F.trim("status")).alias("status"),
-        "_loaded_at", "_source_file", "_row_number")
+        "_loaded_at", "_source_file", "_row_number", *raw_row(df))
     lat, lon, cap = F.col("latitude"), F.col("longitude"), F.col("capacity")
     lat_bad = ~lat.between(-90, 90)
     lon_bad = ~lon.between(-180, 180)
@@ -72,7 +82,7 @@ def type_stations(df: DataFrame, now: datetime | Column) -> DataFrame:
         _three_valued([cap], cap > 0).alias("is_valid_capacity"),
         errors.isNull().alias("is_valid_record"),
         errors.alias("validation_errors"),
-        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number")
+        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number", *raw_row(df))
 
 
 def validate_stations(raw: DataFrame, now: datetime | Column) -> DataFrame:
@@ -96,7 +106,7 @@ def type_bikes(df: DataFrame, now: datetime | Column) -> DataFrame:
         battery.alias("battery_level"),
         F.trim("firmware_version").alias("firmware_version"),
         odometer.alias("_odometer_signed"),
-        "_loaded_at", "_source_file", "_row_number")
+        "_loaded_at", "_source_file", "_row_number", *raw_row(df))
     battery, odo = F.col("battery_level"), F.col("_odometer_signed")
     errors = first_error([("INVALID_BATTERY", ~battery.between(0, 100))])
     return typed.select(
@@ -107,7 +117,7 @@ def type_bikes(df: DataFrame, now: datetime | Column) -> DataFrame:
         (F.col("bike_type") == "EBIKE").alias("is_ebike"),
         errors.isNull().alias("is_valid_record"),
         errors.alias("validation_errors"),
-        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number")
+        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number", *raw_row(df))
 
 
 def validate_bikes(raw: DataFrame, now: datetime | Column) -> DataFrame:
@@ -134,7 +144,7 @@ def standardize_riders(df: DataFrame) -> DataFrame:
         parse_date("registration_date").alias("registration_date"),
         yes_no("is_student").alias("is_student"),
         blank_to_null("corporate_id").alias("corporate_id"),
-        *[c for c in ("_loaded_at", "_source_file", "_row_number") if c in df.columns])
+        *[c for c in ("_loaded_at", "_source_file", "_row_number", RAW_ROW) if c in df.columns])
 
 
 def email_fails(email: Column) -> Column:
@@ -160,7 +170,7 @@ def type_riders(df: DataFrame, now: datetime | Column) -> DataFrame:
         F.coalesce(dob <= F.to_date(_ts(now)), F.lit(False)).alias("is_valid_dob"),
         errors.isNull().alias("is_valid_record"),
         errors.alias("validation_errors"),
-        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number")
+        "_loaded_at", _ts(now).alias("_validated_at"), "_source_file", "_row_number", *raw_row(df))
 
 
 def validate_riders(raw: DataFrame, now: datetime | Column) -> DataFrame:
@@ -201,7 +211,7 @@ def type_rentals(df: DataFrame) -> DataFrame:
         yes_no("is_flagged").alias("is_flagged"),
         distance.alias("_distance_signed"),
         price.alias("_price_signed"),
-        "_loaded_at", "_source_file", "_row_number")
+        "_loaded_at", "_source_file", "_row_number", *raw_row(df))
 
 
 def rental_validity(df: DataFrame, now: datetime | Column) -> DataFrame:

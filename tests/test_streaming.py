@@ -4,10 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from spokewise.entities import RENTALS, STATIONS
+from spokewise.entities import ENTITIES, RENTALS, STATIONS
 from spokewise.operators.validate import validate_rentals, validate_stations
+from spokewise.plans.star import RawTables, build_star
+from spokewise.plans.stream_reports import curate_star_stream, stream_rescore_devices_late
 from spokewise.streaming import jobs
 from spokewise.streaming.changelog import ChangeLogTable
+from tests import rows as R
 from tests.conftest import data_dir
 
 NOW = datetime(2024, 7, 3)
@@ -102,3 +105,69 @@ def test_change_log_compaction_keeps_tombstones(spark, scratch):
     log.write_batch(2, spark.createDataFrame([("c", 3), ("b", 9)], schema))
     assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 9), ("c", 3)]
     assert sorted(tuple(r) for r in log.current(before=2).collect()) == [("a", 2), ("c", 1)]
+
+
+def test_ties_do_not_depend_on_batches(spark, scratch):
+    """Two rows with equal lineage: the same one wins in one pass, in two batches, and in the other order."""
+    rows = [R.stations(spark, [{"station_id": "S1", "station_name": n}]) for n in "ab"]
+    expected = validate_stations(rows[0].unionByName(rows[1]), NOW).first()["station_name"]
+    for name, order in (("x", rows), ("y", rows[::-1])):
+        table = ChangeLogTable(spark, f"{scratch}/{name}", jobs.validated_schema(spark, STATIONS), ["station_id"])
+        for batch_id, batch in enumerate(order):
+            jobs.upsert_batch(table, batch, batch_id, STATIONS, NOW)
+        assert [r["station_name"] for r in table.current().collect()] == [expected]
+
+
+def test_a_repeated_batch_counts_after_compaction(spark, scratch):
+    table = ChangeLogTable(spark, f"{scratch}/val", jobs.validated_schema(spark, STATIONS), ["station_id"])
+    for batch_id, name in ((0, "old"), (1, "first try"), (1, "second try")):
+        loaded = datetime(2024, 1, 1 + batch_id)
+        jobs.upsert_batch(table, R.stations(spark, [{"station_id": "S1", "station_name": name}], loaded_at=loaded), batch_id, STATIONS, NOW)
+        jobs.maybe_compact([table], batch_id, every=1)
+    assert [r["station_name"] for r in table.current().collect()] == ["second try"]
+
+
+def test_star_stream_equals_the_batch_flow(spark, scratch):
+    """All four tables arrive in three parts with a stop after each; bikes, stations and riders change under older rentals."""
+    folder, parts = data_dir("sf0.001"), f"{scratch}/raw"
+    raw = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ENTITIES}
+    cuts = [datetime(2000, 1, 1), datetime(2024, 4, 15), datetime(2024, 6, 1), datetime(2025, 1, 1)]
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        for name, df in raw.items():
+            df.where((F.col("_loaded_at") >= F.lit(low)) & (F.col("_loaded_at") < F.lit(high))).write.mode("append").parquet(f"{parts}/{name}.parquet")
+        tables = curate_star_stream(spark, parts, root=f"{scratch}/star")
+    star = build_star(RawTables(**raw), NOW, f"{scratch}/batch")
+    keys = {"sk_user", "sk_bike_start", "sk_start_station", "sk_end_station", "_created_at", "_updated_at"}
+    assert same(tables["fact_rentals"].current(), star.fact_rentals, [c for c in star.fact_rentals.columns if c not in keys])
+    for name in ("stations", "bikes", "riders"):
+        validated = getattr(star, f"val_{name}")
+        assert same(tables[f"val_{name}"].current(), validated, [c for c in validated.columns if c not in OPEN])
+        dim = tables[f"dim_{name}"].current()
+        key = ENTITIES[name].key
+        assert dim.where("is_current").groupBy(key).count().where("count > 1").count() == 0
+        now = getattr(star, f"dim_{name}").where("is_current").select(key, "_source_file")
+        assert dim.where("is_current").select(key).exceptAll(now.select(key)).count() == 0
+
+
+def test_one_clock_for_two_batches_keeps_the_current_version(spark, scratch):
+    tables = jobs.star_tables(spark, scratch)
+    for batch_id, capacity in enumerate(("5", "6")):
+        batch = R.stations(spark, [{"station_id": "S1", "capacity": capacity}], loaded_at=datetime(2024, 1, 1 + batch_id))
+        changed = jobs.upsert_batch(tables["val_stations"], batch, batch_id, STATIONS, NOW)
+        jobs.dimension_batch(tables["dim_stations"], changed, STATIONS, batch_id, NOW)
+    assert sorted((r["capacity"], r["is_current"]) for r in tables["dim_stations"].current().collect()) == [(5, False), (6, True)]
+
+
+def test_late_rentals_set_and_clear_flags(spark, scratch):
+    """Made-up rentals of one phone: a correction takes A's partner away, a late rental gives C one."""
+    def trip(k, user, day, device="phone"):
+        return {"rental_id": k, "user_id": user, "start_time": f"2024-06-{day} 10:00:00", "device_info": device}
+
+    first = [trip("A", "U1", "01"), trip("B", "U2", "01"), trip("C", "U3", "10"), trip("D", "U4", "20")]
+    late = [trip("B", "U2", "01", "another phone"), trip("E", "U5", "10"), trip("D", "U4", "20")]
+    R.rentals(spark, first).write.parquet(f"{scratch}/rentals.parquet")
+    R.rentals(spark, late, loaded_at=datetime(2024, 7, 2, 2)).write.parquet(f"{scratch}/rental_corrections.parquet")
+    R.bikes(spark, []).write.parquet(f"{scratch}/bikes.parquet")
+    R.stations(spark, []).write.parquet(f"{scratch}/stations.parquet")
+    assert sorted(tuple(r) for r in stream_rescore_devices_late(spark, scratch).collect()) == [
+        ("A", "CLEARED", 1, 0, False), ("B", "CLEARED", 1, 0, False), ("C", "SET", 0, 1, False)]
