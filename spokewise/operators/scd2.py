@@ -5,13 +5,14 @@ version, or when it differs from the current version in a tracked column
 by plain inequality (a change to or from NULL is no change). The previous
 version is closed at the same instant.
 
-Replaying loads one after another is a fold per key: whether a row opens a
-version depends on the last version opened, not on the previous row. The
-fold runs as Spark's ``aggregate`` higher-order function over the key's
-events, ordered by load time. Only loads that carry a key can change it, so
-each key folds over at most one event per load it appears in: the array is
-bounded by the number of loads, not by the data volume. The same fold,
-seeded with the current version, applies a new batch incrementally.
+Replaying loads one after another compares each row with the last version
+opened. Where none of a key's tracked columns is ever NULL, that version
+holds the same tracked values as the previous valid row, so a comparison of
+neighbours in time order suffices. A NULL hides a difference, so keys with
+one are folded: Spark's ``aggregate`` higher-order function goes through the
+key's events and notes which open a version. Only loads that carry a key can
+change it, so the array is bounded by the number of loads, not by the data
+volume. Both ways start from the current version to apply a new batch.
 """
 
 from __future__ import annotations
@@ -63,6 +64,41 @@ def _differs(current: Column, event: Column, tracked: Sequence[str], null_safe:
     return test
 
 
+def _with_gaps(valid: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """``valid`` with ``gaps``: whether any tracked value of the key, its current version's included, is NULL."""
+    gap = F.lit(False)
+    for c in tracked:
+        gap = gap | F.col("e")[c].isNull() | (F.col("cur").isNotNull() & F.col("cur")[c].isNull())
+    return valid.withColumn("gaps", F.max(gap).over(Window.partitionBy(key)))
+
+
+def _opened_by_neighbours(valid: DataFrame, key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
+    """Events that open a version and the time of the ``next`` one, for keys without gaps (all if ``null_safe``)."""
+    in_order = Window.partitionBy(key).orderBy("e")
+    rows = valid if null_safe else _with_gaps(valid, key, tracked).where(~F.col("gaps"))
+    values = F.struct(*[F.col("e")[c].alias(c) for c in tracked])
+    rows = rows.withColumn("last", F.coalesce(F.lag(values).over(in_order), F.col("cur")))
+    opens = F.col("last").isNull() | _differs(F.col("last"), F.col("e"), tracked, null_safe)
+    return rows.where(opens).select(key, "e", F.lead("e.t").over(in_order).alias("next"))
+
+
+def _opened_by_fold(valid: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The same for keys with gaps; only the positions of opening events are gathered on the way."""
+    grouped = _with_gaps(valid, key, tracked).where("gaps").groupBy(key).agg(
+        F.sort_array(F.collect_list("e")).alias("evs"), F.first("cur").alias("cur"))
+    steps = F.transform("evs", lambda e, i: F.struct(i.alias("i"), F.struct(*[e[c].alias(c) for c in tracked]).alias("v")))
+
+    def step(acc: Column, e: Column) -> Column:
+        opens = acc["cur"].isNull() | _differs(acc["cur"], e["v"], tracked, False)
+        return F.when(opens, F.struct(e["v"].alias("cur"), F.concat(acc["at"], F.array(e["i"])).alias("at"))).otherwise(acc)
+
+    start = F.struct(F.col("cur").alias("cur"), F.array().cast("array<int>").alias("at"))
+    folded = grouped.select(key, "evs", F.aggregate(steps, start, step)["at"].alias("at"))
+    found = F.transform("at", lambda p, k: F.struct(
+        F.get("evs", p).alias("e"), F.get("evs", F.get("at", k + 1))["t"].alias("next")))
+    return folded.select(key, F.explode(found).alias("o")).select(key, "o.e", "o.next")
+
+
 def scd2_apply(events: DataFrame, entity: Entity, state: DataFrame | None = None,
                null_safe: bool = False, top: DataFrame | None = None) -> DataFrame:
     """Fold validated events into the dimension; returns every version.
@@ -77,50 +113,32 @@ def scd2_apply(events: DataFrame, entity: Entity, state: DataFrame | None = None
     key, tracked = entity.key, list(entity.tracked)
     attrs = DIM_ATTRIBUTES[entity.name]
     payload = [c for c in attrs if c != key] + ["_source_file"]
-    ev = events.select(key, F.struct(
-        F.col("_event_at").alias("t"),
-        F.col("is_valid_record").alias("ok"),
-        *[F.col(c) for c in payload]).alias("e"))
-    grouped = ev.groupBy(key).agg(F.sort_array(F.collect_list("e")).alias("evs"))
+    valid = events.where("is_valid_record").select(key, F.struct(
+        F.col("_event_at").alias("t"), *[F.col(c) for c in payload]).alias("e"))
     tracked_type = events.select(F.struct(*tracked).alias("x")).schema["x"].dataType
-
     if state is not None:
-        current = state.where("is_current").select(
-            key, F.struct(*tracked).alias("cur"), F.col(entity.surrogate).alias("_cur_sk"))
-        grouped = grouped.join(current, key, "left")
+        current = state.where("is_current").select(key, F.struct(*tracked).alias("cur"))
+        valid = valid.join(current, key, "left")
     else:
-        grouped = grouped.withColumn("cur", F.lit(None).cast(tracked_type))
-
-    def step(acc: Column, e: Column) -> Column:
-        opens = e["ok"] & (acc["cur"].isNull() | _differs(acc["cur"], e, tracked, null_safe))
-        return F.when(opens, F.struct(
-            F.struct(*[e[c].alias(c) for c in tracked]).alias("cur"),
-            F.concat(acc["out"], F.array(e)).alias("out"))).otherwise(acc)
-
-    start = F.struct(F.col("cur").alias("cur"),
-                     F.array_compact(F.array(F.lit(None).cast(ev.schema["e"].dataType))).alias("out"))
-    folded = grouped.select("*", F.aggregate("evs", start, step)["out"].alias("opened"))
-
-    new_versions = (folded
-                    .select(key, F.posexplode("opened").alias("_pos", "v"),
-                            F.col("opened"))
-                    .select(key, "v.*",
-                            F.try_element_at("opened", F.col("_pos") + 2)["t"].alias("_next")))
-    new_versions = new_versions.select(
-        key, *[c for c in payload],
-        F.col("t").alias("valid_from"),
-        F.col("_next").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"),
-        F.col("t").alias("_created_at"),
-        F.coalesce("_next", "t").alias("_updated_at"))
+        valid = valid.withColumn("cur", F.lit(None).cast(tracked_type))
+
+    opened = _opened_by_neighbours(valid, key, tracked, null_safe)
+    if not null_safe:
+        opened = opened.unionByName(_opened_by_fold(valid, key, tracked))
+    new_versions = opened.select(
+        key, *[F.col("e")[c].alias(c) for c in payload],
+        F.col("e.t").alias("valid_from"),
+        F.col("next").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+        F.col("e.t").alias("_created_at"),
+        F.coalesce("next", "e.t").alias("_updated_at"))
 
     if state is None:
         start_at = F.lit(0).cast("bigint")
         keyed = assign_keys(new_versions, entity.surrogate, start_at, ["valid_from", key])
         return keyed.select(*dim_columns(entity))
 
-    first_open = (folded.where(F.size("opened") > 0)
-                  .select(key, F.col("opened")[0]["t"].alias("_closed_at")))
+    first_open = new_versions.groupBy(key).agg(F.min("valid_from").alias("_closed_at"))
     marked = state.join(first_open, key, "left")
     closing = F.col("is_current") & F.col("_closed_at").isNotNull()
     kept = marked.select(

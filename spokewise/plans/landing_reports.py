@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from spokewise.functions.parsing import ntz
 from spokewise.operators import kpis
 from spokewise.operators.curated import anomaly_rentals, rentals_full
+from spokewise.plans.published import publish, published_objects
 from spokewise.plans.queries import AS_OF, ANALYST_LOGIN, MANAGER_LOGIN
 from spokewise.plans.star import read_raw, read_table, star_for
 from spokewise.plans.stored_star import StoredStar
@@ -127,3 +128,12 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reopen_published_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish everything for later sessions, and count it in a new one."""
+    path = new_work_dir(spark, "published")
+    publish(read_raw(spark, folder), star_for(spark, folder, AS_OF), "bikeshare", path, AS_OF)
+    later = spark.newSession()
+    rows = published_objects(later, "bikeshare").collect()  # a row per table and view
+    return spark.createDataFrame(rows, "layer string, object_name string, object_type string, row_count long")

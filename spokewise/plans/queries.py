@@ -22,6 +22,7 @@ from spokewise.operators.curated import (anomaly_rentals as high_risk_view, atta
                                          rentals_full as wide_view)
 from spokewise.operators.dedupe import drop_blank_keys as keep_present_keys, latest_rows
 from spokewise.operators.merge import changed_rows, changes, upsert
+from spokewise.operators.profile import profile
 from spokewise.operators.scd2 import change_detect, load_events, scd2_apply
 from spokewise.operators.validate import (rider_error_list as rider_errors, standardize_riders
                                           as standardize, type_rentals, type_stations,
@@ -320,6 +321,11 @@ def approx_active_riders_30d(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.approx_active_riders(s.fact_rentals, s.dim_riders, AS_OF)
 
 
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unreadable, invalid and distinct values of every raw column."""
+    return profile(read_raw(spark, folder).as_dict(), AS_OF)
+
+
 def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.row_counts(read_raw(spark, folder).as_dict())
 

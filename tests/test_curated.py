@@ -1,5 +1,6 @@
 """Dimension history, the fact and the KPI figures on rows the tests build."""
 
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -130,3 +131,25 @@ def test_fleet_health_service_age(spark):
     assert (got["B2"]["is_healthy"], got["B2"]["maintenance_flag"]) == (False, "SERVICE_OVERDUE")
     assert (got["B3"]["is_healthy"], got["B3"]["maintenance_flag"]) == (None, "HEALTHY")
     assert got["B1"]["healthy_bikes"] == 1 and got["B1"]["overdue_service_bikes"] == 1
+
+
+def test_history_equals_replaying_loads_one_by_one(spark):
+    """Random loads with and without missing values, applied in one go and in two."""
+    rng = random.Random(8)
+    loads = [{"station_id": f"S{s}", "station_name": "n", "status": "x", "city_zone": "z", "latitude": "1", "longitude": "1",
+              "capacity": rng.choice(["5", "6", "7", None] if s % 2 else ["5", "6"]), "_loaded_at": datetime(2024, 1, 1) + timedelta(days=d)}
+             for s in range(8) for d in range(25) if rng.random() < 0.8]
+    expected, current = set(), {}
+    for r in sorted(loads, key=lambda r: r["_loaded_at"]):
+        if r["station_id"] not in current or (current[r["station_id"]] and r["capacity"] and current[r["station_id"]] != r["capacity"]):
+            current[r["station_id"]] = r["capacity"]
+            expected.add((r["station_id"], r["_loaded_at"], r["capacity"] and int(r["capacity"])))
+    events = load_events(R.stations(spark, loads), STATIONS, type_stations)
+    half = datetime(2024, 1, 13)
+    first = scd2_apply(events.where(events["_event_at"] < half), STATIONS)
+    for dim in (scd2_apply(events, STATIONS), scd2_apply(events.where(events["_event_at"] >= half), STATIONS, state=first)):
+        rows = sorted(dim.collect(), key=lambda r: (r["station_id"], r["valid_from"]))
+        assert {(r["station_id"], r["valid_from"], r["capacity"]) for r in rows} == expected and len(rows) == len(expected)
+        for a, b in zip(rows, [*rows[1:], None], strict=True):
+            follows = b is not None and b["station_id"] == a["station_id"]
+            assert (a["valid_to"], a["is_current"]) == ((b["valid_from"], False) if follows else (None, True))
