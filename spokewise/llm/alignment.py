@@ -6,21 +6,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-TOGETHER = 512
+#: Alignments worked on at a time, and cells of their bands.
+TOGETHER, CELLS = 512, 1 << 20
 
 
 class References(NamedTuple):
-    """Word hashes of reference texts, one row each, filled up with zeros."""
+    """Word hashes of reference texts, one after another."""
 
     words: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: list[np.ndarray]) -> References:
-        out = np.zeros((len(texts), max(map(len, texts), default=0)), np.uint64)
-        for row, text in zip(out, texts, strict=True):
-            row[: len(text)] = text
-        return cls(out, np.array([len(x) for x in texts], dtype=np.int64))
+        sizes = np.array([len(x) for x in texts], dtype=np.int64)
+        return cls(np.concatenate([*texts, np.zeros(1, np.uint64)]), np.cumsum(sizes) - sizes, sizes)
 
 
 class Matches(NamedTuple):
@@ -49,6 +49,7 @@ def align(references: References, which: np.ndarray, words: np.ndarray, origin:
     sizes, at = references.sizes[which][order], 0
     while at < len(order):
         some = order[at : min(at + TOGETHER, int(np.searchsorted(sizes, 2 * sizes[at], side="right")))]
+        some = some[: max(1, CELLS // (2 * int(drift[some].max()) + 1))]
         at += len(some)
         for whole, part in zip(out, _align(references, which[some], words, origin[some], low[some], high[some], int(drift[some].max())), strict=True):
             whole[some] = part
@@ -65,7 +66,7 @@ def _align(references, which, words, origin, low, high, most):
     for i in range(int(sizes.max())):
         place = origin[:, None] + (i - most) + step
         inside = (place >= low[:, None]) & (place < high[:, None])
-        same = inside & (words[np.clip(place, 0, len(words) - 1)] == references.words[which, i][:, None])
+        same = inside & (words[np.clip(place, 0, len(words) - 1)] == references.words[np.minimum(references.starts[which] + i, len(references.words) - 1)][:, None])
         start = np.where(score > 0, start, place)
         now = score + np.where(same, 1, -1)
         skipped, from_skipped = np.full_like(score, -1), start.copy()  # a word of the reference is missing

@@ -59,9 +59,14 @@ def spans(first: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Items(NamedTuple):
-    """Benchmark items and their pairs of neighbouring words, which are numbered in the order of `known`."""
+    """Benchmark items and their pairs of neighbouring words, which are numbered in the order of `known`.
+
+    In place of all pairs, chosen longer sequences can stand for an item.
+    """
 
     references: References
+    width: int  # words of a pair or sequence
+    places: np.ndarray  # at which word of its item each of `pairs` begins
     known: np.ndarray  # hashes of all pairs, sorted
     pairs: np.ndarray  # of all items, one after another
     bounds: np.ndarray  # offsets of the items into `pairs`
@@ -73,17 +78,22 @@ class Items(NamedTuple):
     @classmethod
     def of(cls, texts: list[np.ndarray], least: float) -> Items:
         grams = [ngrams(t, 2) if len(t) >= SHORTEST else np.zeros(0, np.uint64) for t in texts]
+        needed = np.maximum(np.ceil(least * np.array([len(t) for t in texts], np.int64) - 1e-9).astype(np.int64) - 1, 1)
+        return cls.indexed(texts, grams, [np.arange(len(g)) for g in grams], 2, needed, least)
+
+    @classmethod
+    def indexed(cls, texts: list[np.ndarray], grams: list[np.ndarray], places: list[np.ndarray], width: int, needed: np.ndarray, least: float) -> Items:
+        """Index given sequences of `width` words, of which a match of an item holds at least `needed`."""
         known, pairs, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True, return_counts=True)
         many, sizes = np.array([len(g) for g in grams], np.int64), np.array([len(t) for t in texts], np.int64)
         bounds, owner = np.concatenate(([0], np.cumsum(many))), np.repeat(np.arange(len(many)), many)
-        needed = np.maximum(np.ceil(least * sizes - 1e-9).astype(np.int64) - 1, 1)
         rare = np.lexsort((pairs, uses[pairs], owner))
         rare = rare[np.arange(len(rare)) - bounds[owner] <= (many - needed)[owner]]
         entries = np.unique(pairs[rare] * max(len(texts), 1) + owner[rare])
         lists = np.searchsorted(entries, np.arange(len(known) + 1) * max(len(texts), 1))
         # Each additional word costs one of the score and each missing one two.
         drift = np.floor((1 - least) * sizes + 1e-9).astype(np.int64)
-        return cls(References.of(texts), known, pairs, bounds, needed, drift, entries % max(len(texts), 1), lists)
+        return cls(References.of(texts), width, np.concatenate([np.zeros(0, np.int64), *places]), known, pairs, bounds, needed, drift, entries % max(len(texts), 1), lists)
 
     def reach(self, item: np.ndarray) -> np.ndarray:
         """How far from the origins of `passages` a match may lie."""
@@ -92,9 +102,9 @@ class Items(NamedTuple):
     def passages(self, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where matches may lie: text, item, and the word that the item's first would meet."""
         none = (np.zeros(0, np.int64),) * 3
-        at, pair = seeds_in(ngrams(w.hashes, 2), self.known)
+        at, pair = seeds_in(ngrams(w.hashes, self.width), self.known)
         text = np.searchsorted(w.bounds, at, side="right") - 1
-        whole = at + 2 <= w.bounds[text + 1]
+        whole = at + self.width <= w.bounds[text + 1]
         held = text[whole] * len(self.known) + pair[whole]
         order = np.argsort(held, kind="stable")
         held, at = held[order], at[whole][order]
@@ -112,7 +122,7 @@ class Items(NamedTuple):
             there = held[np.minimum(first, len(held) - 1)] == key
             enough = np.bincount(which, there, len(item)) >= self.needed[item]
             some = there & enough[which]
-            place, which, key, first = (entry - self.bounds[item][which])[some], which[some], key[some], first[some]
+            place, which, key, first = self.places[entry][some], which[some], key[some], first[some]
             hit, of = spans(first, np.searchsorted(held, key, side="right"))
             found.append(self._close(text, item, which[of], at[hit] - place[of]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))

@@ -1,7 +1,9 @@
 """Licence notices in documents, with how much of the wording matches and where.
 
-Documents that hold enough of a template's pairs of neighbouring words are aligned
-with it, which gives the matched share and the span.  Where several templates match,
+Each template is represented by winnowed fingerprints: of every two neighbouring
+sequences of three words, the one with the smaller hash.  An inverted index leads from
+these to the templates.  Documents that hold enough of a template's fingerprints close
+together are aligned with it, which gives the matched share and the span.  Where several templates match,
 as those of different versions do, the best aligned wins.
 """
 
@@ -14,7 +16,27 @@ from pyspark.sql import DataFrame
 from spokewise.llm.alignment import align
 from spokewise.llm.batches import map_texts
 from spokewise.llm.decontamination import Items
-from spokewise.llm.text_arrays import blocks, words
+from spokewise.llm.text_arrays import blocks, ngrams, words
+
+#: Words of a fingerprint; templates of fewer than SHORT words keep all of theirs.
+WIDTH, SHORT = 3, 7
+
+
+def winnowed(text: np.ndarray) -> np.ndarray:
+    """Where the fingerprints of a text begin, given the hashes of its words."""
+    grams = ngrams(text, WIDTH)
+    if len(text) < SHORT:
+        return np.arange(len(grams))
+    return np.unique(np.arange(len(grams) - 1) + (grams[1:] <= grams[:-1]))
+
+
+def fingerprint_index(texts: list[np.ndarray], least: float) -> Items:
+    """An additional word costs one of the score and two fingerprints at most, a wrong or missing one two and three."""
+    places = [winnowed(t) for t in texts]
+    lost = [int(2 * (1 - least) * len(t) + 1e-9) for t in texts]
+    needed = np.array([max(1, len(p) - n) for p, n in zip(places, lost, strict=True)], np.int64)
+    return Items.indexed(texts, [ngrams(t, WIDTH)[p] for t, p in zip(texts, places, strict=True)], places, WIDTH, needed, least)
+
 
 def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -22,15 +44,16 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float
 
     coverage is the share of the template's words that match, less errors, and is
     `least` or more.  Spans count UTF-8 bytes.  Of notices that overlap, the one
-    with most matched words is kept, and of equal ones that with the higher coverage.  Null and empty texts and templates of fewer
-    than three words give no rows; repeated documents are reported repeatedly.
+    with most matched words is kept, and of equal ones that with the higher coverage.
+    Null and empty texts and templates of fewer than three words give no rows;
+    repeated documents are reported repeatedly.
     """
     names = sorted(templates)
     texts = []
     for block in blocks(pa.array([templates[n] for n in names], pa.string())):
         w = words(block)
         texts += [w.hashes[a:b] for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
-    shared = documents.sparkSession.sparkContext.broadcast(Items.of(texts, least))  # as large as the templates
+    shared = documents.sparkSession.sparkContext.broadcast(fingerprint_index(texts, least))  # as large as the templates
 
     def scan(ids: pa.Array, column: pa.Array) -> list[pa.Array]:
         index = shared.value

@@ -20,6 +20,8 @@ from spokewise.llm.labels import labelled_sample
 from spokewise.llm.text_arrays import Block, blocks, words
 
 TERMS = 2048
+#: Texts whose counts are held at a time.
+TOGETHER = 512
 REPEATS = 4  # the last terms count words equal to the one before them
 
 
@@ -88,16 +90,17 @@ def score_quality(documents: DataFrame, labels: DataFrame, allowed: Column, labe
     Fitted on at most `per_class` labelled documents of each class among the rows
     of `labels` for which `allowed` holds.  Null and empty texts resemble nothing
     and get the share of label 1.  Without any labels every score is 0.5.
+    Repeated documents are scored repeatedly.
     """
     def count(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
-        rows = np.concatenate([term_counts(b) for b in blocks(texts)]).astype("<f4")
+        rows = np.concatenate([term_counts(b) for b in blocks(texts, most=TOGETHER)]).astype("<f4")
         return [ids, pa.array([r.tobytes() for r in rows], pa.binary())]
 
     sample, sizes = labelled_sample(documents, labels, label, allowed, per_class)
-    known = map_texts(sample.selectExpr("doc_id * 2 + y as doc_id", "text"), "doc_id", "text", "doc_id long, counts binary", count)
+    known = map_texts(sample, "y", "text", "y long, counts binary", count)
     rows = sorted(known.collect())  # at most 2 * per_class rows of fixed size
     counts = np.frombuffer(b"".join(r.counts for r in rows), "<f4").reshape(-1, TERMS)
-    model = fit_neighbours(counts, np.array([r.doc_id % 2 for r in rows], dtype=np.int64), sizes)
+    model = fit_neighbours(counts, np.array([r.y for r in rows], dtype=np.int64), sizes)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
@@ -105,7 +108,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, allowed: Column, labe
         if not len(model.vectors):
             scores = np.full(len(ids), 0.5)
         else:
-            scores = np.concatenate([model.score(term_counts(b), neighbours) for b in blocks(texts)]).astype(float)
+            scores = np.concatenate([model.score(term_counts(b), neighbours) for b in blocks(texts, most=TOGETHER)]).astype(float)
         return [ids, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
 
     return map_texts(documents, "doc_id", "text", "doc_id long, score double, predicted int", score)

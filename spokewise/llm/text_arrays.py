@@ -65,8 +65,8 @@ def _powers(n: int) -> np.ndarray:
 _POWERS = _powers(256)
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of about `block_bytes`; null counts as empty.
+def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES, most: int = 1 << 30) -> Iterator[Block]:
+    """Cut a string column into blocks of about `block_bytes` and at most `most` texts; null counts as empty.
 
     A longer text forms a block of its own, so memory follows the longest text.
     """
@@ -87,7 +87,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) ->
     at = 0
     while at < n:
         to = int(np.searchsorted(offsets, offsets[at] + block_bytes, side="right")) - 1
-        to = min(n, max(at + 1, to))
+        to = min(n, at + most, max(at + 1, to))
         yield Block(at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
 

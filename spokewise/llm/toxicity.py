@@ -1,9 +1,11 @@
 """Toxicity by comparing two Kneser-Ney models of letter sequences.
 
-One model is learnt from toxic documents and one from ordinary ones.  Both predict a byte from those before it and fall back on continuation
-counts of ever shorter contexts; the last of these are shared by both classes, so
-that rare expressions are smoothed alike.  A document's evidence is the difference of the
-two log-likelihoods divided by its length; a logistic curve fitted on documents
+One model is learnt from toxic documents and one from ordinary ones.  Both predict a
+byte from those before it and fall back on continuation counts of ever shorter
+contexts; the last of these are shared by both classes, so that rare expressions are
+smoothed alike.  The difference of the two log-likelihoods is summed over each word,
+and a document's evidence is the mean over its most telling words, so a few insults
+count as much in a long text as in a short one.  A logistic curve fitted on documents
 that the models haven't seen turns it into a probability.
 """
 
@@ -17,21 +19,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from spokewise.llm.batches import map_texts
 from spokewise.llm.labels import labelled_sample
-from spokewise.llm.text_arrays import Block, blocks, is_space, lowered, mix
+from spokewise.llm.text_arrays import Block, blocks, lowered
 
-ORDER = 4
-SLOTS = 1 << 22
+ORDER = 5
 DISCOUNT = 0.75
+#: Words whose evidence counts.
+TELLING = 5
+_LETTERS = np.zeros(256, bool)  # bytes of letters; all others separate words
+_LETTERS[97:123] = _LETTERS[128:] = True
 
 
 def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The ORDER bytes that end at each byte as an integer, and the text of each.
 
-    ASCII letters are lowered and white space counts as a blank.  Bytes before a
-    text count as blanks.
+    ASCII letters are lowered; white space, digits and punctuation count as
+    blanks, as do bytes before a text.
     """
     data = lowered(block.data)
-    data = np.where(is_space(data), np.uint8(32), data)
+    data = np.where(_LETTERS[data], data, np.uint8(32))
     texts = len(block.bounds) - 1
     owner = np.repeat(np.arange(texts, dtype=np.int32), np.diff(block.bounds))
     out = data.astype(np.uint64)
@@ -51,25 +56,22 @@ def shared_letters(keys: np.ndarray) -> np.ndarray:
 
 
 class Evidence(NamedTuple):
-    """Log-likelihood ratios of byte sequences and contexts of every order in one hash table.
+    """Log-likelihood ratios of byte sequences and contexts of every order."""
 
-    `check` tells keys of one slot apart.
-    """
-
-    check: np.ndarray
+    keys: np.ndarray  # sorted
     ratio: np.ndarray
     scale: float = 1.0
     shift: float = 0.0
 
     def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashed = mix(keys)
-        slot = (hashed & np.uint64(SLOTS - 1)).astype(np.int64)
-        hit = self.check[slot] == (hashed >> np.uint64(48)).astype(np.uint16)
-        return hit, np.where(hit, self.ratio[slot], 0)
-
-    def per_byte(self, block: Block) -> np.ndarray:
-        """Length-normalised log-likelihood difference of each text; 0 for empty ones."""
-        keys, owner = grams(block)
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        return hit, np.where(hit, self.ratio[at], 0)
+
+    def per_sequence(self, keys: np.ndarray) -> np.ndarray:
+        """Difference of the log-likelihoods of the last byte of each sequence."""
         total, left = np.zeros(len(keys)), np.arange(len(keys))
         for order in range(ORDER, 1, -1):
             hit, ratio = self.of(tagged(keys[left], order))
@@ -77,8 +79,23 @@ class Evidence(NamedTuple):
             left = left[~hit]
             # Unseen after this context: weigh the contexts' backing off and go on with a shorter one.
             total[left] += self.of(tagged(keys[left], order, context=True))[1]
+        return total
+
+    def per_text(self, block: Block) -> np.ndarray:
+        """Mean evidence of each text's TELLING strongest words; 0 for texts without letters."""
+        keys, owner = grams(block)
         texts = len(block.bounds) - 1
-        return np.bincount(owner, total, texts) / np.maximum(np.diff(block.bounds), 1)
+        if not len(keys):
+            return np.zeros(texts)
+        unique, where = np.unique(keys, return_inverse=True)
+        each, blank = self.per_sequence(unique)[where], keys & np.uint64(255) == 32
+        first = np.flatnonzero(np.concatenate(([True], blank[:-1] & ~blank[1:] | (owner[1:] != owner[:-1]))))
+        value, text = np.add.reduceat(each, first), owner[first]  # a word includes the blanks after it
+        order = np.lexsort((-value, text))
+        value, text = value[order], text[order]
+        many = np.bincount(text, minlength=texts)
+        best = np.arange(len(text)) - (np.cumsum(many) - many)[text] < TELLING
+        return np.bincount(text[best], value[best], texts) / np.clip(many, 1, TELLING)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * evidence + self.shift, -30, 30)))
@@ -110,15 +127,11 @@ def fit_evidence(keys: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> E
         values.extend([np.log(backing[1] / backing[0]), np.log(chance[1] / chance[0])])
         return chance
 
-    check, ratio = np.zeros(SLOTS, np.uint16), np.zeros(SLOTS, np.float32)
-    if len(keys):
-        level(keys, [ordinary, toxic], ORDER)
-        found = np.concatenate(values).astype(np.float32)
-        strongest = np.argsort(np.abs(found), kind="stable")  # wins where two keys share a slot
-        hashed = mix(np.concatenate(names)[strongest])
-        slot = (hashed & np.uint64(SLOTS - 1)).astype(np.int64)
-        check[slot], ratio[slot] = (hashed >> np.uint64(48)).astype(np.uint16), found[strongest]
-    return Evidence(check, ratio)
+    if not len(keys):
+        return Evidence(np.zeros(0, np.uint64), np.zeros(0, np.float32))
+    level(keys, [ordinary, toxic], ORDER)
+    found, first = np.unique(np.concatenate(names), return_index=True)
+    return Evidence(found, np.concatenate(values).astype(np.float32)[first])
 
 
 def fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -139,6 +152,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column, lab
 
     Fitted on at most `per_class` labelled documents of each class among the rows
     of `labels` for which `allowed` holds.  Null and empty texts have no evidence either way.
+    Repeated documents are scored repeatedly.
     """
     sample, sizes = labelled_sample(documents, labels, label, allowed, per_class)
     fits = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) < 2  # two thirds make the models, the rest fits the curve
@@ -161,7 +175,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column, lab
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def weigh(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
-        return [ids, pa.array(np.concatenate([shared.value.per_byte(b) for b in blocks(texts)]))]
+        return [ids, pa.array(np.concatenate([shared.value.per_text(b) for b in blocks(texts)]))]
 
     held = map_texts(sample.where(~fits), "y", "text", "y long, evidence double", weigh).toPandas()
     y = held["y"].to_numpy(float)
@@ -171,7 +185,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column, lab
 
     def score(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
         model = shared.value._replace(scale=scale, shift=shift)
-        scores = np.concatenate([model.probability(model.per_byte(b)) for b in blocks(texts)])
+        scores = np.concatenate([model.probability(model.per_text(b)) for b in blocks(texts)])
         return [ids, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
 
     return map_texts(documents, "doc_id", "text", "doc_id long, score double, predicted int", score)
