@@ -5,6 +5,11 @@ step before it kept, and the folder with the companion tables, and returns a
 DataFrame; all but the last return documents with all their columns.  `run`
 writes each step's result to the shared folder and goes on from what it reads
 back, so a lost executor never costs more than the current step.
+
+Null texts count as empty everywhere.  Empty texts carry no evidence of toxicity,
+resemble no document and hold no benchmark item; the quality classifier gives them
+the share of good labels.  Rows with the same doc_id are kept or dropped together.
+Each step takes a table without rows.
 """
 
 from __future__ import annotations
@@ -13,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spokewise.llm.decontamination import find_leaks
 from spokewise.llm.overlap_join import overlap_groups
+from spokewise.llm.packing import pack, sequences, token_pieces
 from spokewise.llm.quality import score_quality
-from spokewise.llm.queries import pack_documents, table
+from spokewise.llm.queries import table, tokenizer_file
 from spokewise.llm.tables import broadcast_if_small, written
 from spokewise.llm.toxicity import score_toxicity
 
@@ -45,8 +51,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of the remaining documents in sequences of 2048."""
-    return pack_documents(docs)
+    """Write the tokens of the remaining documents as sequences of at most 2048."""
+    return sequences(pack(written(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0), "pieces")))
 
 
 STAGES = [

@@ -35,7 +35,10 @@ def fingerprint_index(texts: list[np.ndarray], least: float) -> Items:
     places = [winnowed(t) for t in texts]
     lost = [int(2 * (1 - least) * len(t) + 1e-9) for t in texts]
     needed = np.array([max(1, len(p) - n) for p, n in zip(places, lost, strict=True)], np.int64)
-    return Items.indexed(texts, [ngrams(t, WIDTH)[p] for t, p in zip(texts, places, strict=True)], places, WIDTH, needed, least)
+    index = Items.indexed(texts, [ngrams(t, WIDTH)[p] for t, p in zip(texts, places, strict=True)], places, WIDTH, needed, least)
+    # Those left may all lie behind an additional word, so a match may begin earlier as well as later.
+    earlier = np.repeat(index.drift, [len(p) for p in places])
+    return index._replace(places=index.places + earlier, drift=2 * index.drift)
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, str], least: float = 0.8,

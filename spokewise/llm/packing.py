@@ -142,3 +142,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", sequence_id long, offset long"
     return ranked.select(*kept, "_rank").mapInPandas(assign, schema)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences that `pack` planned, from pieces that still have their ids.
+
+    One row per sequence: sequence_id, ids (all its tokens, little-endian unsigned
+    32-bit), and pieces, an array of (doc_id, piece, length) in their order there.
+    """
+    piece = F.struct("offset", "doc_id", "piece", "length", "ids")
+    rows = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("p"))  # at most `capacity` pieces
+    ids = F.aggregate("p", F.lit(b""), lambda done, x: F.concat(done, x["ids"]))
+    return rows.select("sequence_id", ids.alias("ids"), F.transform("p", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["piece"].alias("piece"), x["length"].alias("length"))).alias("pieces"))

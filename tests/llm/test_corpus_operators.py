@@ -219,3 +219,45 @@ def test_empty_tables(spark, scratch):
                 score_toxicity(none, labels, F.lit(True)), score_texts(none, F.lit(True)), count_tokens(none, path), read_tokens(spark, f"{scratch}/none"),
                 pack(written(token_pieces(none, tokenizer("word_bpe_49k.json"), 0), "none")), scan_licenses(none, {"MIT": "a b c d"})):
         assert out.count() == 0
+
+
+def test_quality_of_large_ids_and_many_short_texts(spark):
+    first = (1 << 62) + 1
+    docs = spark.range(first, first + 10_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'taritari elno', 'ZZ!! ZZ!!') as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) as quality").limit(300)
+    got = score_quality(docs, labels, F.lit(True))
+    assert got.where("(doc_id % 2 = 0) = (predicted = 1)").count() == 10_000
+
+
+def test_one_long_benchmark_item(spark):
+    """Made-up words; the long item must not widen the others."""
+    words = [f"w{k}" for k in range(20_000)]
+    docs = frame(spark, [" ".join(words), " ".join(words[:30])])
+    bench = spark.createDataFrame([(0, " ".join(words))] + [(k, " ".join(words[k : k + 30])) for k in range(1, 2000)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()}
+    assert {(0, k) for k in range(2000)} <= got and (1, 1) in got and (1, 0) not in got
+
+
+def test_licenses_equal_alignment_with_every_template(spark):
+    """Random small texts from few words, against the plain score of every passage."""
+    rng = random.Random(6)
+    templates = {f"T{k}": " ".join(f"t{k}x{j}" for j in range(n)) for k, n in enumerate((3, 6, 7, 10, 14, 20, 33))}
+    texts = []
+    for _ in range(150):
+        w = rng.choice(list(templates.values())).split()
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(w))
+            w[at : at + 1] = rng.choice([["x"], [], [w[at], "x"]]) if len(w) > 2 else [w[at]]
+        texts.append(" ".join(["a", *w, "b"]))
+
+    def best(text, template):
+        row, top = [0] * (len(text) + 1), 0
+        for t in template:
+            new = [0]
+            for j, x in enumerate(text, 1):
+                new.append(max(0, row[j - 1] + (1 if x == t else -1), row[j] - 1, new[-1] - 1))
+            row, top = new, max(top, *new)
+        return top / len(template)
+
+    expected = {(k, n) for k, t in enumerate(texts) for n, template in templates.items() if best(t.split(), template.split()) >= 0.8 - 1e-9}
+    assert {(r.doc_id, r.license) for r in scan_licenses(frame(spark, texts), templates).collect()} == expected
