@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,26 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
+def freeing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`run`, after which the worker gives unused memory back to the system.
+
+    Workers outlive their tasks, and several share an executor's memory.
+    """
+
+    def whole(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        release_memory()
+
+    return whole
 
 
 def slices(batch: pa.RecordBatch, text: int = 1, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -42,4 +63,4 @@ def map_texts(df: DataFrame, id_col: str, text_col: str, schema: str,
             for part in slices(batch, limit=limit):
                 yield pa.RecordBatch.from_arrays(work(part.column(0), part.column(1)), names=names)
 
-    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(freeing(run), schema)

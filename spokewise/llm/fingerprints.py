@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from spokewise.llm.batches import slices
+from spokewise.llm.batches import freeing, slices
 from spokewise.llm.text_arrays import Block, blocks
 
 BUCKETS = 256
@@ -69,7 +69,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
                 made = [digests(part.column(k)) for k in range(len(columns))]
                 yield pa.RecordBatch.from_arrays([*made, *part.columns[len(columns) :]], names=names)
 
-    return df.select(*order).mapInArrow(run, schema)
+    return df.select(*order).mapInArrow(freeing(run), schema)
 
 
 def likeness(a: Column, b: Column) -> Column:

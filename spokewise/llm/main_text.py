@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from spokewise.llm.batches import slices
+from spokewise.llm.batches import freeing, slices
 
 #: Lines of a window, and the characters in it from which text is dense.
 WINDOW, DENSE = 3, 80
@@ -138,4 +138,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), text], names=["page_id", "url", "text"])
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return rows.mapInArrow(run, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    return rows.mapInArrow(freeing(run), "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

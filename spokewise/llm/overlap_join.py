@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from spokewise.llm.batches import map_texts
+from spokewise.llm.batches import freeing, map_texts
 from spokewise.llm.components import connected_components
 from spokewise.llm.tables import broadcast_if_small, short_lived, written
 from spokewise.llm.text_arrays import blocks, mix, shingle_sets
@@ -162,7 +162,7 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
     return (members.select("block", "node", "text").repartition("block").sortWithinPartitions("block")
-            .mapInArrow(work, "a long, b long"))
+            .mapInArrow(freeing(work), "a long, b long"))
 
 
 def overlap_groups(documents: DataFrame, width: int = 3, percent: int = 90,

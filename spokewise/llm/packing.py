@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from spokewise.llm.batches import slices
+from spokewise.llm.batches import freeing, slices
 from spokewise.llm.encoding import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, task int"
@@ -50,7 +50,7 @@ def token_pieces(df: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
                      pa.array(np.full(len(ids), task, np.int32))],
                     names=["doc_id", "piece", "start", "length", "ids", "task"])
 
-    return df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(work, PIECES)
+    return df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(freeing(work), PIECES)
 
 
 def fullest(left: dict[int, int], capacity: int) -> dict[int, int]:
@@ -141,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield frame[kept].assign(sequence_id=sequence, offset=offset)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", sequence_id long, offset long"
-    return ranked.select(*kept, "_rank").mapInPandas(assign, schema)
+    return ranked.select(*kept, "_rank").mapInPandas(freeing(assign), schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from spokewise.llm.batches import slices
+from spokewise.llm.batches import freeing, slices
 from spokewise.llm.encoding import encoder
 
 FIELDS = "shard int, doc_id long, place long, n_tokens long, ids array<int>"
@@ -49,7 +49,7 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str, end_id: int,
 
     rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    (ordered.mapInArrow(encode, FIELDS).write.option("compression", "zstd")
+    (ordered.mapInArrow(freeing(encode), FIELDS).write.option("compression", "zstd")
      .option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true").orc(f"{path}/documents"))
     spark = df.sparkSession
     totals = spark.read.schema(FIELDS).orc(f"{path}/documents").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -77,4 +77,4 @@ def with_checksum(tokens: DataFrame) -> DataFrame:
             sums = [zlib.crc32(flat[a:b]) for a, b in zip(upto[:-1], upto[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(work, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(freeing(work), "doc_id long, start long, n_tokens long, ids_crc32 long")
