@@ -34,7 +34,8 @@ def with_next(df: DataFrame, column: str, name: str, id_col: str = "doc_id") ->
         first = borders[np.minimum(at, len(borders) - 1)] == ids.to_numpy()
         return pd.Series([[a, (a + 1) % len(borders)] if f else [a] for a, f in zip(at.tolist(), first.tolist(), strict=True)])
 
-    dealt = df.select(F.struct(*df.columns).alias("row"), order.alias("id"), F.posexplode(places(order)).alias("copy", "range"))
-    following = Window.partitionBy("range").orderBy("copy", F.desc("id"))
-    found = dealt.withColumn("next", F.lead(F.col("row")[column]).over(following)).where("copy = 0")
-    return found.select("row.*", F.col("next").alias(name))
+    # Not a struct of the whole row, beside which the column would be shuffled once more.
+    own, copy, range_ = (f"{name} {c}" for c in ("id", "copy", "range"))
+    dealt = df.select(*df.columns, order.alias(own), F.posexplode(places(order)).alias(copy, range_))
+    following = Window.partitionBy(range_).orderBy(copy, F.desc(own))
+    return dealt.withColumn(name, F.lead(column).over(following)).where(F.col(copy) == 0).select(*df.columns, name)
