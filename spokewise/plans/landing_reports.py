@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from spokewise.functions.parsing import ntz
 from spokewise.operators import kpis
 from spokewise.operators.curated import anomaly_rentals, rentals_full
+from spokewise.operators.reconcile import reconcile
 from spokewise.plans.published import publish, published_objects
 from spokewise.plans.queries import AS_OF, ANALYST_LOGIN, MANAGER_LOGIN
 from spokewise.plans.star import read_raw, read_table, star_for
@@ -75,6 +76,15 @@ def load_raw_files_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return runs[0].unionByName(runs[1])
 
 
+def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every row and rejected line of each file, after loading what has landed."""
+    root = new_work_dir(spark, "raw")
+    store = RawStore(spark, folder, root)
+    role = role_of(read_table(spark, folder, "role_map"), MANAGER_LOGIN)
+    report = load_files(store, _landed(spark, folder), AS_OF, MANAGER_LOGIN, role, f"{root}/_stage")
+    return reconcile(store.tables(), report, AS_OF)
+
+
 def refresh_star_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The rental fact after new landed files went all the way into a star built the day before."""
     root = new_work_dir(spark, "star")

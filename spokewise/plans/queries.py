@@ -21,10 +21,13 @@ from spokewise.operators.anomaly import (bike_lookup, score_rentals, with_device
 from spokewise.operators.curated import (anomaly_rentals as high_risk_view, attach_keys,
                                          rentals_full as wide_view)
 from spokewise.operators.dedupe import drop_blank_keys as keep_present_keys, latest_rows
+from spokewise.operators.double_booking import double_booked
 from spokewise.operators.merge import changed_rows, changes, upsert
 from spokewise.operators.profile import profile
+from spokewise.operators.restatement import monthly_restatement
+from spokewise.operators.rings import device_rings
 from spokewise.operators.scd2 import change_detect, load_events, scd2_apply
-from spokewise.operators.validate import (rider_error_list as rider_errors, standardize_riders
+from spokewise.operators.validate import (rental_validity, rider_error_list as rider_errors, standardize_riders
                                           as standardize, type_rentals, type_stations,
                                           validate_stations as validated_stations)
 from spokewise.functions.geo import with_gps_distance
@@ -95,6 +98,29 @@ def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("rental_id", "anomaly_score", "is_high_risk")
 
 
+def _with_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return _rentals(spark, folder).unionByName(read_table(spark, folder, "rental_corrections"))
+
+
+def find_device_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders linked through shared devices, grouped, with what each group rented."""
+    raw = read_raw(spark, folder)
+    work = type_rentals(latest_rows(_with_corrections(spark, folder), RENTALS.key)).checkpoint(eager=True)
+    scored = score_rentals(work, raw.bikes, raw.stations).select("user_id", "device_info", "start_time", "is_high_risk")
+    return device_rings(scored.checkpoint(eager=True))
+
+
+def find_double_booked_bikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of valid rentals that had one bike out at the same time."""
+    valid = rental_validity(_workset(spark, folder), AS_OF).where("is_valid_record")
+    return double_booked(valid.select("rental_id", "bike_id", "user_id", "start_time", "end_time").checkpoint(eager=True))
+
+
+def restate_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per channel as first reported and now, late and corrected rentals apart."""
+    return monthly_restatement(_with_corrections(spark, folder))
+
+
 def trip_gps_distance(spark: SparkSession, folder: str) -> DataFrame:
     w = with_gps_distance(_workset(spark, folder).select("rental_id", "start_gps", "end_gps"),
                           "start_gps", "end_gps")
