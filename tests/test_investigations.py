@@ -118,7 +118,7 @@ def test_every_row_of_a_load_is_accounted_for(spark):
         {"station_id": "S1", "_source_file": old}, {"station_id": " S2", "_source_file": old}, {"station_id": "S2", "_source_file": old},
         {"station_id": " ", "_source_file": old}, {"station_id": None, "latitude": "95", "_source_file": old},
         {"station_id": "S1", "latitude": "95", "_source_file": new, "_loaded_at": R.LOAD + timedelta(days=1)}])
-    rentals = R.rentals(spark, [{"rental_id": "R1", "start_time": "2024-01-02", "end_time": "2024-01-01"}, {"rental_id": "R2"}])
+    rentals = R.rentals(spark, [{"rental_id": "R1", "start_time": "2024-01-02 08:00:00", "end_time": "2024-01-01 08:00:00"}, {"rental_id": "R2"}])
     report = spark.createDataFrame([(new, "stations", 1, 0), (bad, "stations", 0, 4)], "path string, entity string, rows_loaded long, rows_rejected long")
     got = reconcile({"stations": stations, "bikes": R.bikes(spark, []), "rentals": rentals}, report, NOON)
     assert {tuple(r) for r in got.collect()} == {
