@@ -24,6 +24,7 @@ from spokewise.operators.dedupe import drop_blank_keys as keep_present_keys, lat
 from spokewise.operators.double_booking import double_booked
 from spokewise.operators.merge import changed_rows, changes, upsert
 from spokewise.operators.profile import profile
+from spokewise.operators.rebalancing import plan_moves, standing_bikes
 from spokewise.operators.restatement import monthly_restatement
 from spokewise.operators.rings import device_rings
 from spokewise.operators.scd2 import change_detect, load_events, scd2_apply
@@ -116,6 +117,14 @@ def find_double_booked_bikes(spark: SparkSession, folder: str) -> DataFrame:
     return double_booked(valid.select("rental_id", "bike_id", "user_id", "start_time", "end_time").checkpoint(eager=True))
 
 
+def plan_bike_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bikes to take from which station to which other, after the last trips."""
+    star = _star(spark, folder)
+    current = star.dim_stations.where("is_current").select("station_id", "latitude", "longitude", "capacity")
+    bikes = standing_bikes(star.val_rentals.where("is_valid_record"))
+    return plan_moves(current.join(bikes, "station_id", "left").withColumn("bikes", F.coalesce("bikes", F.lit(0))))
+
+
 def restate_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per channel as first reported and now, late and corrected rentals apart."""
     return monthly_restatement(_with_corrections(spark, folder))

@@ -7,8 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from spokewise.functions.geo import haversine_km
 from spokewise.operators.anomaly import with_device_reuse
 from spokewise.operators.double_booking import double_booked
+from spokewise.operators.rebalancing import plan_moves
 from spokewise.operators.reconcile import reconcile
 from spokewise.operators.restatement import monthly_restatement
 from spokewise.operators.rings import device_rings
@@ -125,3 +127,28 @@ def test_every_row_of_a_load_is_accounted_for(spark):
         ("stations", old, 5, 0, 2, 2, 0, 1), ("stations", new, 1, 0, 0, 0, 1, 0), ("stations", bad, 4, 4, 0, 0, 0, 0),
         ("rentals", "rentals/master/rentals_master_00.csv", 2, 0, 0, 0, 1, 1)}
     assert got.agg(F.sum("total_rows")).first()[0] == stations.count() + rentals.count() + 4
+
+
+def test_bike_moves_take_the_closest_pair_each_time(spark):
+    rnd = random.Random(11)
+    stations = [(f"S{n:02}", *rnd.choice([(round(10 + rnd.random() / 8, 3), 179.99), (round(10 + rnd.random() / 8, 3), -179.99), (48.1, 11.5)]),
+                 rnd.choice([2, 5, 9]), rnd.choice([0, 0, 1, 3, 9, 14])) for n in range(40)]
+    stations += [("T1", None, 1.0, 5, 9), ("T2", 10.0, 180.0, 1, 9), ("T3", 10.0, 180.0, None, 0), ("T4", 89.9, 0.0, 5, 30), ("T5", 89.9, 180.0, 9, 0)]
+    df = spark.createDataFrame(stations, "station_id string, latitude double, longitude double, capacity int, bikes long")
+    known = {s[0]: s for s in stations if s[1] is not None and s[3] and s[3] >= 2}
+    places = df.where("latitude is not null").select("station_id", "latitude", "longitude")
+    km = {(r[0], r[1]): r[2] for r in places.alias("a").crossJoin(places.alias("b")).select(
+        "a.station_id", "b.station_id", haversine_km(*map(F.col, ("a.latitude", "a.longitude", "b.latitude", "b.longitude")))).collect()}
+    spare = {k: s[4] - s[3] + 1 for k, s in known.items()}
+    expected = defaultdict(int)
+    for need in ({k: 1 for k, s in known.items() if s[4] == 0}, None):
+        need = need or {k: -n for k, n in spare.items() if n < 0}
+        while pairs := [(km[a, b], a, b) for a in spare for b in need if spare[a] > 0 and need[b] > 0]:
+            _, a, b = min(pairs)
+            n = min(spare[a], need[b])
+            expected[a, b] += n
+            spare[a], spare[b], need[b] = spare[a] - n, spare[b] + n, need[b] - n
+    got = plan_moves(df).collect()
+    assert len(expected) > 15
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got} == {p: (n, km[p]) for p, n in expected.items()} and len(got) == len(expected)
+    assert plan_moves(df.where("bikes > 20")).count() == 0
