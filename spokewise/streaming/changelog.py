@@ -75,13 +75,30 @@ class ChangeLogTable:
             log = base.unionByName(log)
         return log
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """Newest image per key over the batches below ``before`` (all if None)."""
+    def current(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Newest image per key over the batches below ``before`` (all if None).
+
+        With ``keys``, only their images are shuffled and ranked: Spark doesn't
+        move a later join on the keys below the ranking by itself.
+        """
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
-        latest = (self._log(before).withColumn("_pick", F.row_number().over(w))
+        log = self._log(before)
+        if keys is not None:
+            log = log.join(keys, self.keys, "left_semi")
+        latest = (log.withColumn("_pick", F.row_number().over(w))
                   .where(F.col("_pick") == 1))
         return latest.where(~F.col("_deleted")).select(*self.schema.names)
 
+    def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows whose value is in ``values``, one column named like theirs.
+
+        Only keys of which some image ever had such a value are ranked, so that
+        whole rows are shuffled for touched keys alone.
+        """
+        [column] = values.columns
+        touched = self._log(before).join(values, column, "left_semi").select(*self.keys).distinct()
+        return self.current(before, touched).join(values, column, "left_semi").select(*self.schema.names)
+
     def compact(self, through: int) -> None:
         """Snapshot the live rows of batches up to ``through`` as the new base.
 

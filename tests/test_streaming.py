@@ -105,6 +105,11 @@ def test_change_log_compaction_keeps_tombstones(spark, scratch):
     log.write_batch(2, spark.createDataFrame([("c", 3), ("b", 9)], schema))
     assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 9), ("c", 3)]
     assert sorted(tuple(r) for r in log.current(before=2).collect()) == [("a", 2), ("c", 1)]
+    # Found by the value that a row has now, not by one it had before.
+    ones, threes = (spark.createDataFrame([(v,)], "v long") for v in (1, 3))
+    assert log.matching(ones).count() == 0 and [tuple(r) for r in log.matching(threes).collect()] == [("c", 3)]
+    assert [tuple(r) for r in log.matching(ones, before=2).collect()] == [("c", 1)]
+    assert [tuple(r) for r in log.current(keys=spark.createDataFrame([("b",), ("z",)], "k string")).collect()] == [("b", 9)]
 
 
 def test_ties_do_not_depend_on_batches(spark, scratch):
