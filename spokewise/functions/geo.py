@@ -45,19 +45,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.round(F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(1 - a)), 3)
 
 
-def gps_distance_km(start: Column | str, end: Column | str) -> Column:
-    """Distance between two GPS texts; NULL unless both read as two numbers.
-
-    As one expression the coordinate parsing repeats inside the formula;
-    ``with_gps_distance`` parses once per row and is the faster form.
-    """
-    ok1, lat1, lon1 = gps_pair_loose(start)
-    ok2, lat2, lon2 = gps_pair_loose(end)
-    return F.when(ok1 & ok2, haversine_km(lat1, lon1, lat2, lon2))
-
-
 def with_gps_distance(df, start: str, end: str, out: str = "gps_distance_km"):
-    """``df`` plus the distance between two GPS text columns.
+    """``df`` plus the distance between two GPS text columns; NULL unless both read as two numbers.
 
     The texts are split once, each part's leading number is extracted once,
     and only then converted and fed to the formula, each step in its own

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spokewise.functions.exact import round_ratio
-from spokewise.functions.geo import gps_distance_km
+from spokewise.functions.geo import with_gps_distance
 from spokewise.functions.parsing import (leading_number, parse_date, parse_timestamp,
                                          plain_decimal, plain_integer, yes_no)
 from spokewise.functions.text import title_case
@@ -55,7 +55,7 @@ def test_yes_no(spark):
 def test_haversine_reference_point(spark):
     df = spark.createDataFrame([("0,0", "0,1"), ("0,0", "junk"), ("1,2,3", "0,0"), (None, "0,0"),
                                 ("85x, 10", "85, 10")], "a string, b string")
-    got = [r[0] for r in df.select(gps_distance_km("a", "b")).collect()]
+    got = [r[0] for r in with_gps_distance(df, "a", "b").select("gps_distance_km").collect()]
     assert got == [111.195, None, None, None, 0.0]
 
 
