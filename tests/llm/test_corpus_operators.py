@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.llm.components import connected_components
 from spokewise.llm.decontamination import find_leaks
 from spokewise.llm.encoding import Encoder
 from spokewise.llm.fingerprints import likeness, with_fingerprints
 from spokewise.llm.language_model import score_texts
 from spokewise.llm.license_scan import scan_licenses
 from spokewise.llm.license_texts import TEMPLATES
-from spokewise.llm.overlap_join import overlap_groups
+from spokewise.llm.overlap_join import candidate_links, overlap_groups, sketch
 from spokewise.llm.packing import pack, plan, token_pieces
 from spokewise.llm.quality import score_quality
 from spokewise.llm.tables import written
@@ -103,6 +104,17 @@ def test_overlap_groups_equal_brute_force(spark, texts, width, percent):
     assert got == [(k, len(s), g) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
+def test_a_common_passage_makes_no_cluster(spark):
+    """Unlike documents stay apart before their texts are compared, near copies come together."""
+    rng = random.Random(5)
+    passage = " ".join(f"common{k}" for k in range(30))
+    texts = [passage + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(200)]
+    texts += [t + " end" for t in texts[:3]]
+    sketches = written(sketch(frame(spark, texts), 3, 80, "doc_id", "text"), "sketches")
+    clusters = connected_components(candidate_links(sketches, 80)).join(sketches, "node").groupBy("root").agg(F.sort_array(F.collect_list("doc_id")))
+    assert sorted(r[1] for r in clusters.collect()) == [[0, 200], [1, 201], [2, 202]]
+
+
 def test_leaks_and_licenses(spark, texts):
     item = texts[50] if len(texts[50].split()) > 20 else texts[51]
     edited = item.split()
