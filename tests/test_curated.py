@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spokewise.entities import STATIONS
 from spokewise.operators import kpis
 from spokewise.operators.curated import revenue_bucket
+from spokewise.operators.merge import changed_rows
 from spokewise.operators.scd2 import load_events, scd2_apply
 from spokewise.operators.validate import type_stations
 from tests import rows as R
@@ -153,3 +154,13 @@ def test_history_equals_replaying_loads_one_by_one(spark):
         for a, b in zip(rows, [*rows[1:], None], strict=True):
             follows = b is not None and b["station_id"] == a["station_id"]
             assert (a["valid_to"], a["is_current"]) == ((b["valid_from"], False) if follows else (None, True))
+
+
+def test_changed_rows_are_counted_without_moving_them(spark, capsys):
+    before = spark.createDataFrame([("A", None, "x", 1), ("B", 1, "x", 1), ("C", 1, "x", 1), (None, 1, "x", 1)], "k string, n int, s string, at int")
+    after = spark.createDataFrame([("A", None, "x", 2), ("B", None, "x", 1), ("D", 1, "x", 1), (None, 1, "x", 1)], before.schema)
+    counted = changed_rows(before, after, ["k"], ignore=("at",))
+    assert counted.first()["changed_rows"] == 3
+    counted.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert not [s for s in steps if ") Exchange" in s and " s#" in s]
