@@ -1,6 +1,7 @@
 """Anomaly rules: edge cases, and the two join rewrites against brute force."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings, strategies as st
@@ -144,3 +145,17 @@ def test_latest_row_tie_order(spark):
     assert got == {"R1": "2", "R2": "4"}
     typed = type_rentals(latest_rows(raw, RENTALS.key))
     assert typed.count() == 2
+
+
+def test_whole_rentals_are_shuffled_once(spark, capsys):
+    """Lookups move ids and devices; the GPS text of the trip's end stays where the latest rows are."""
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(kept, ("false", "-1"), strict=True):
+        spark.conf.set(k, v)
+    try:
+        validate_rentals(R.rentals(spark, [{"rental_id": "R1"}]), R.bikes(spark, []), R.stations(spark, []), NOW).explain("formatted")
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    steps = re.split(r"\n\n+(?=\(\d+\) )", capsys.readouterr().out)
+    assert len([s for s in steps if re.match(r"\(\d+\) Exchange", s) and "end_gps" in s]) == 1
