@@ -176,3 +176,15 @@ def test_late_rentals_set_and_clear_flags(spark, scratch):
     R.stations(spark, []).write.parquet(f"{scratch}/stations.parquet")
     assert sorted(tuple(r) for r in stream_rescore_devices_late(spark, scratch).collect()) == [
         ("A", "CLEARED", 1, 0, False), ("B", "CLEARED", 1, 0, False), ("C", "SET", 0, 1, False)]
+
+
+def test_a_single_batch_is_read_without_a_shuffle(spark, scratch, capsys):
+    table = ChangeLogTable(spark, f"{scratch}/val", jobs.validated_schema(spark, STATIONS), ["station_id"])
+    for batch_id, names in enumerate((("a", "b"), ("c",))):
+        rows = [{"station_id": f"S{i}", "station_name": name} for i, name in enumerate(names)]
+        jobs.upsert_batch(table, R.stations(spark, rows, loaded_at=datetime(2024, 1, 1 + batch_id)), batch_id, STATIONS, NOW)
+        for before, expected in ((1, ["a", "b"]), (None, ["a", "b"] if batch_id == 0 else ["b", "c"])):
+            assert sorted(r["station_name"] for r in table.current(before).collect()) == expected
+    capsys.readouterr()
+    table.current(1).explain()
+    assert "Exchange" not in capsys.readouterr().out
