@@ -1,5 +1,6 @@
 """Dimension history, the fact and the KPI figures on rows the tests build."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -12,6 +13,7 @@ from spokewise.operators.curated import revenue_bucket
 from spokewise.operators.merge import changed_rows
 from spokewise.operators.scd2 import load_events, scd2_apply
 from spokewise.operators.validate import type_stations
+from spokewise.plans.star import STAR_TABLES, RawTables, build_star
 from tests import rows as R
 
 JAN, FEB, MAR = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -49,6 +51,14 @@ def test_scd2_replay_opens_only_real_changes(spark):
     assert set(integrity.values()) == {0}
 
 
+def test_star_writes_only_what_is_read(spark, scratch):
+    raw = RawTables(R.stations(spark, [{"station_id": "S1"}]), R.bikes(spark, [{"bike_id": "B1"}]),
+                    R.riders(spark, [{"user_id": "U1"}]), R.rentals(spark, [{"rental_id": "R1", "user_id": "U1"}]))
+    star = build_star(raw, MAR, f"{scratch}/star")
+    assert star.dim_riders.count() == 1 and os.listdir(f"{scratch}/star") == ["dim_riders"]
+    assert {name: df.count() for name, df in star.as_dict().items()} == dict.fromkeys(STAR_TABLES, 1)
+
+
 def test_scd2_of_a_key_with_many_loads(spark):
     """Every other load changes the capacity; one in ten leaves it out, which is no change."""
     n = 1200
