@@ -47,8 +47,8 @@ def time_per_level(stays: DataFrame) -> DataFrame:
     """station_id, level (bikes there, one or more) and length: how many microseconds it lasted in all."""
     moves = stays.select("station_id", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("change")),
                                                           F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("m"))
-    moves = (moves.groupBy("station_id", F.col("m.at").alias("at")).agg(F.sum("m.change").alias("change"))
-             .withColumn("day", F.floor(F.col("at") / DAY)))
+    # Levels between moves at one time last for no time, so these need no adding up.
+    moves = moves.select("station_id", "m.at", F.col("m.change").cast("bigint").alias("change"), F.floor(F.col("m.at") / DAY).alias("day"))
     by_day = Window.partitionBy("station_id").orderBy("day")
     days = moves.groupBy("station_id", "day").agg(F.sum("change").alias("change"))
     days = days.select("station_id", "day", (F.sum("change").over(by_day) - F.col("change")).alias("opening"),

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from spokewise.operators.history import with_version
-from spokewise.operators.occupancy import station_service_level
+from spokewise.operators.occupancy import station_service_level, time_per_level
 
 START = datetime(2024, 1, 1)
 TRIP = "rental_id string, bike_id string, start_station_id string, end_station_id string, start_time timestamp_ntz, end_time timestamp_ntz"
@@ -31,6 +31,13 @@ def test_version_that_held(spark):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_moves_are_dealt_out_by_day_only(spark):
+    stays = spark.createDataFrame([("S1", 5, 9), ("S1", 9, 12), ("S1", 9, 12)], "station_id string, since long, until long")
+    levels = time_per_level(stays)
+    assert sorted(map(tuple, levels.collect())) == [("S1", 1, 4), ("S1", 2, 3)]
+    assert ", at#" not in "".join(x for x in levels._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in x)
+
+
 def test_service_level_equals_a_simulation_by_minute(spark):
     rng = random.Random(9)
     minutes = 3 * 1440
