@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
-from spokewise.operators.history import with_version
+from spokewise.operators.history import rentals_at_trip_time, with_version
 from spokewise.operators.occupancy import station_service_level, time_per_level
 
 START = datetime(2024, 1, 1)
@@ -31,6 +31,16 @@ def test_version_that_held(spark):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_each_lookup_at_trip_time_runs_once(spark):
+    fact = spark.createDataFrame([], "rental_id string, start_time timestamp_ntz, price decimal(10,2), user_id string, bike_id string, start_station_id string")
+    held = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    riders = spark.createDataFrame([("U1", "r", "k", START, None)], f"user_id string, region string, kyc_status string, {held}")
+    bikes = spark.createDataFrame([("B1", "s", 1, 2, "f", START, None)], f"bike_id string, status string, battery_level int, odometer_km int, firmware_version string, {held}")
+    stations = spark.createDataFrame([("S1", "n", "z", 3, "s", START, None)], f"station_id string, station_name string, city_zone string, capacity int, status string, {held}")
+    plan = rentals_at_trip_time(fact, riders, bikes, stations)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Window [") == 6  # two for each of the three lookups
+
+
 def test_moves_are_dealt_out_by_day_only(spark):
     stays = spark.createDataFrame([("S1", 5, 9), ("S1", 9, 12), ("S1", 9, 12)], "station_id string, since long, until long")
     levels = time_per_level(stays)
