@@ -103,11 +103,11 @@ def with_device_reuse(df: DataFrame, hours: int = DEVICE_WINDOW_HOURS,
     then tells whether two different riders share the span. Each device's
     window holds at most one row per hour of history, however many rentals
     a shared kiosk has, and the partial aggregation collapses a hot device
-    before the shuffle.  ``among`` has the same rentals where ``df`` is costly
-    to compute twice.
+    before the shuffle.  ``device`` may hold texts or digests of them.
+    ``among`` has the same rentals where ``df`` is costly to compute twice.
     """
     dev, usr, ts = F.col(device), F.col(user), F.col(start)
-    eligible = dev.isNotNull() & (dev != "") & usr.isNotNull() & ts.isNotNull()
+    eligible = (F.length(dev) > 0) & usr.isNotNull() & ts.isNotNull()
     hour = F.when(eligible, hour_index(ts))
     marked = df.withColumn("_hour", hour)
     per_hour = ((df if among is None else among).withColumn("_hour", hour).where(F.col("_hour").isNotNull())
@@ -203,23 +203,30 @@ def lookup_rules(rentals: DataFrame, bikes_raw: DataFrame, stations_raw: DataFra
                  also: Callable[[DataFrame], DataFrame] | None = None, devices: bool = True) -> DataFrame:
     """rental_id, the match flags and the flags that need bikes, stations or other rentals.
 
-    Only ids, the device, the start time and place are moved from lookup to
-    lookup, not whole rentals.  ``also`` adds further columns by the ids;
-    without ``devices``, flag_device_reuse is left out.
+    Only ids and the start place are moved from lookup to lookup, not whole
+    rentals.  Devices are compared beside them by digests of their long texts,
+    and only rentals with a reused one come back.  ``also`` adds further columns
+    by the ids; without ``devices``, flag_device_reuse is left out.
     """
     ids = ["rental_id", "user_id", "bike_id", "start_station_id", "end_station_id"]
-    keys = rentals.select(*ids, "device_info", "start_time", "start_gps")
+    keys = rentals.select(*ids, "start_gps")
     stations = stations_raw.select(F.trim("station_id").alias("_ms")).where(F.col("_ms").isNotNull()).distinct()
-    placed = (with_outside_geofence(keys, stations_raw).drop("start_gps")
-              .join(stations, F.col("start_station_id") == F.col("_ms"), "left")
-              .withColumn("has_matching_station", F.col("_ms").isNotNull()).drop("_ms"))
-    found = (with_device_reuse(placed, among=keys) if devices else placed).drop("device_info", "start_time")
+    found = (with_outside_geofence(keys, stations_raw).drop("start_gps")
+             .join(stations, F.col("start_station_id") == F.col("_ms"), "left")
+             .withColumn("has_matching_station", F.col("_ms").isNotNull()).drop("_ms"))
     found = also(found) if also else found
     bikes = latest_bikes(bikes_raw).select(
         F.col("bike_id").alias("_mb"), zero_battery_ebike(F.col("bike_type"), F.trim("battery_level")).alias("_empty"))
     found = found.join(bikes, F.col("bike_id") == F.col("_mb"), "left").select(
         "*", F.col("_mb").isNotNull().alias("has_matching_bike"), _false_if_null(F.col("_empty")).alias("flag_zero_battery_ebike"))
-    return found.drop(*ids[1:], "_mb", "_empty")
+    found = found.drop(*ids[1:], "_mb", "_empty")
+    if not devices:
+        return found
+    digest = F.when(F.col("device_info") != "", F.unhex(F.md5("device_info"))).alias("_device")
+    used = rentals.select("rental_id", "user_id", digest, "start_time")
+    reused = with_device_reuse(used, device="_device").where("flag_device_reuse")
+    return (found.join(reused.select("rental_id", F.col("flag_device_reuse").alias("_reused")), "rental_id", "left")
+            .withColumn("flag_device_reuse", _false_if_null(F.col("_reused"))).drop("_reused"))
 
 
 def row_rules(typed: DataFrame, bikes_raw: DataFrame, stations_raw: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def test_latest_row_tie_order(spark):
 
 
 def test_whole_rentals_are_shuffled_once(spark, capsys):
-    """Lookups move ids and devices; the GPS text of the trip's end stays where the latest rows are."""
+    """Lookups move ids and digests of devices; other texts stay where the latest rows are."""
     kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     for k, v in zip(kept, ("false", "-1"), strict=True):
         spark.conf.set(k, v)
@@ -159,3 +159,4 @@ def test_whole_rentals_are_shuffled_once(spark, capsys):
             spark.conf.set(k, v)
     steps = re.split(r"\n\n+(?=\(\d+\) )", capsys.readouterr().out)
     assert len([s for s in steps if re.match(r"\(\d+\) Exchange", s) and "end_gps" in s]) == 1
+    assert len([s for s in steps if re.match(r"\(\d+\) Exchange", s) and "device_info" in s]) == 1
