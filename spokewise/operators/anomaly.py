@@ -140,19 +140,32 @@ def _cell(c: Column, degrees: str) -> Column:
 
 
 def site_cells(stations_raw: DataFrame, degrees: str = GEOFENCE_DEGREES) -> DataFrame:
-    """Grid cells of side ``degrees`` with the sites that can be near a point in them.
+    """Grid cells of side ``degrees`` with the sites that decide whether one is near a point in them.
 
-    Each site is copied into its own and the eight neighbouring cells, then
-    gathered into one array per cell. A cell is a few hundred metres wide, so
-    its array holds the handful of stations around it, whatever the fleet size.
+    Each site is copied into its own and the eight neighbouring cells. Any site
+    of the cell itself is near every point in it, so one of them is enough. Of
+    those in one neighbouring cell, a site counts only if no other is closer to
+    this cell on one axis and at least as close on the other. So a cell's array
+    stays a handful of sites, however many stations stand around it.
     """
     step = F.array(F.lit(-1), F.lit(0), F.lit(1))
     copies = (station_sites(stations_raw)
               .withColumn("_di", F.explode(step)).withColumn("_dj", F.explode(step))
               .select((_cell(F.col("lat"), degrees) + F.col("_di")).alias("_cy"),
-                      (_cell(F.col("lon"), degrees) + F.col("_dj")).alias("_cx"),
-                      F.struct("lat", "lon").alias("site")))
-    return copies.groupBy("_cy", "_cx").agg(F.collect_list("site").alias("_sites"))
+                      (_cell(F.col("lon"), degrees) + F.col("_dj")).alias("_cx"), "_di", "_dj",
+                      _beyond("lat", "_di").alias("_y"), _beyond("lon", "_dj").alias("_x"),
+                      F.struct("lat", "lon").alias("site"))
+              .where(F.col("_cy").isNotNull() & F.col("_cx").isNotNull()))
+    closer = Window.partitionBy("_cy", "_cx", "_di", "_dj").orderBy("_y", "_x").rowsBetween(Window.unboundedPreceding, -1)
+    deciding = copies.withColumn("_least", F.min("_x").over(closer)).where(F.col("_least").isNull() | (F.col("_x") < F.col("_least")))
+    own = F.when((F.col("_di") == 0) & (F.col("_dj") == 0), F.array("site"))
+    return deciding.groupBy("_cy", "_cx").agg(F.coalesce(F.max(own), F.collect_list("site")).alias("_sites"))
+
+
+def _beyond(coordinate: str, shift: str) -> Column:
+    """Orders sites by their distance to the cell ``shift`` cells on; all are alike within its own row or column."""
+    c = F.col(coordinate)
+    return F.when(F.col(shift) == 1, -c).when(F.col(shift) == -1, c).otherwise(F.lit(0))
 
 
 def with_outside_geofence(df: DataFrame, stations_raw: DataFrame,

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings, strategies as st
 
 from spokewise.entities import RENTALS
-from spokewise.operators.anomaly import with_device_reuse, with_outside_geofence
+from spokewise.operators.anomaly import site_cells, with_device_reuse, with_outside_geofence
 from spokewise.operators.dedupe import latest_rows
 from spokewise.operators.validate import type_rentals, validate_rentals
 from tests import rows as R
@@ -134,6 +134,21 @@ def test_geofence_matches_brute_force(spark, seed):
     assert got == want
 
 
+def test_geofence_among_many_stations(spark):
+    """A cell needs few sites to decide, however many stations stand around it."""
+    rnd = random.Random(5)
+    sites = {(rnd.randrange(-12_000, 12_000), rnd.randrange(-12_000, 12_000)) for _ in range(3000)}
+    sites = [(a, b) for a, b in sites if max(abs(a), abs(b)) > 5_500]  # an empty square in the middle
+    points = [(rnd.randrange(-19_000, 19_000), rnd.randrange(-19_000, 19_000)) for _ in range(600)]
+    stations = R.stations(spark, [{"station_id": f"S{i}", "latitude": f"{a / 1e6:.6f}", "longitude": f"{b / 1e6:.6f}"}
+                                  for i, (a, b) in enumerate(sites)])
+    df = spark.createDataFrame([(i, f"{a / 1e6:.6f},{b / 1e6:.6f}") for i, (a, b) in enumerate(points)], "i int, start_gps string")
+    got = {r[0]: r[1] for r in with_outside_geofence(df, stations).select("i", "flag_outside_geofence").collect()}
+    want = {i: not any(abs(a - y) < 5000 and abs(b - x) < 5000 for y, x in sites) for i, (a, b) in enumerate(points)}
+    assert got == want and set(want.values()) == {True, False}
+    assert site_cells(stations).selectExpr("max(size(_sites))").first()[0] <= 60
+
+
 def test_latest_row_tie_order(spark):
     raw = R.rentals(spark, [
         {"rental_id": " R1 ", "price": "1", "_source_file": "rentals/master/a.csv", "_row_number": 9},
