@@ -40,6 +40,24 @@ def run_dimension(spark, source, root):
     return table
 
 
+def test_first_rentals_are_validated_in_one_go(spark, scratch, monkeypatch):
+    """Without older rentals nothing is stored on the way, and flags are those of the batch flow."""
+    trips = [{"rental_id": f"R{i}", "user_id": f"U{i % 2}", "device_info": f"phone {i // 3}", "start_time": "2024-03-01 10:00:00"} for i in range(7)]
+    rentals, bikes, stations = R.rentals(spark, trips), R.bikes(spark, []), R.stations(spark, [])
+    table = ChangeLogTable(spark, f"{scratch}/val", jobs.validated_schema(spark, RENTALS), ["rental_id"])
+
+    def fail(*args, **kwargs):
+        raise AssertionError("whole rentals were stored aside")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(rentals), "checkpoint", fail)
+        jobs.rentals_batch(table, rentals, 0, bikes, stations, NOW)
+    expected = validate_rentals(rentals, bikes, stations, NOW)
+    assert same(table.current(), expected, expected.columns)
+    phone = spark.createDataFrame([("phone 1",)], "device_info string")
+    assert {r["rental_id"] for r in table.matching(phone).collect()} == {"R3", "R4", "R5"}
+
+
 def test_station_stream_matches_batch_across_restart(spark, scratch):
     raw = spark.read.parquet(f"{data_dir('odd')}/stations.parquet")
     loads = sorted(r[0] for r in raw.select("_loaded_at").distinct().collect())
