@@ -56,7 +56,7 @@ def publish(raw: RawTables, star: Star, database: str, path: str, now: datetime)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{path}'")
 
     def save(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").option("path", f"{path}/{name}").saveAsTable(f"{database}.{name}")
+        df.write.mode("overwrite").option("compression", "zstd").option("path", f"{path}/{name}").saveAsTable(f"{database}.{name}")
 
     for name, df in [*raw.as_dict().items(), *star.as_dict().items()]:
         save(name, df)

@@ -35,6 +35,7 @@ def test_layers_outlast_the_session(spark, scratch):
         publish(raw, star, "published_test", f"{scratch}/published-{k}", NOW)
         counts.append({r["object_name"]: tuple(r) for r in published_objects(spark.newSession(), "published_test").collect()})
     assert counts[0] == counts[1] and len(counts[0]) == 20
+    assert all(f.endswith(".zstd.parquet") for f in spark.table("published_test.rentals").inputFiles())
     assert counts[0]["rentals"] == ("raw", "rentals", "TABLE", raw.rentals.count())
     assert counts[0]["kpi_fleet_health"] == ("analytics", "kpi_fleet_health", "VIEW", star.dim_bikes.where("is_current").count())
     view, wide = spark.newSession().table("published_test.rentals_full"), rentals_full(star.fact_rentals, star.dim_riders, star.dim_bikes, star.dim_stations)
